@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from riskframe import spec
 from riskframe.functions.features import derived_features
-from riskframe.functions.missing import any_missing
+from riskframe.functions.missing import any_missing, is_missing
 from riskframe.operators.ranking import exact_quantiles_long, value_counts_long
 
 
@@ -48,8 +48,18 @@ def filter_range(df: DataFrame, upper: int = spec.DAY_LIMIT) -> DataFrame:
 
 
 def quantile_bounds(df: DataFrame, col: str = "BMI", probs=spec.WINSOR_PROBS,
-                    names=("lo", "hi")) -> DataFrame:
-    """One row with the exact, linearly interpolated quantiles of ``col`` named ``names``."""
+                    names=("lo", "hi"), method: str = "counts") -> DataFrame:
+    """One row with the exact, linearly interpolated quantiles of ``col`` named ``names``.
+
+    ``method="counts"`` uses Spark's exact ``percentile``, whose partial aggregate keeps
+    one counter per distinct value: right for coded answers and one-decimal BMI, whose
+    domains stay small at any row count. ``method="ranked"`` ranks value counts through
+    running totals instead and suits columns whose distinct values grow with the data.
+    """
+    if method == "counts":
+        x = F.when(~is_missing(col), F.col(col).cast("double"))
+        q = F.percentile(x, [float(p) for p in probs])
+        return df.agg(q.alias("_q")).select(*[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
     counts = value_counts_long(df, [col], name_col="_c", value_col="value")
     long = exact_quantiles_long(counts, ["_c"], "value", "_n", probs)
     aggs = [F.max(F.when(F.col("p") == float(p), F.col("quantile"))).alias(n)
@@ -101,3 +111,8 @@ def stream_safe_prepare(df: DataFrame, cols=spec.SURVEY_COLUMNS, upper: int = sp
     """
     kept = filter_range(drop_missing(df.select(*cols), cols), upper)
     return kept.withColumns(derived_features())
+
+
+def select_features(df: DataFrame, label: str = spec.LABEL) -> DataFrame:
+    """The label, the 15 numeric and the 3 categorical model inputs, in model order."""
+    return df.select(label, *spec.NUMERIC_INPUTS, *spec.CATEGORICAL_INPUTS)
