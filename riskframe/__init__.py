@@ -12,4 +12,4 @@ Layout:
     streaming/  incremental jobs over Structured Streaming with checkpointed progress
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

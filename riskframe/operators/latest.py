@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskframe import spec
+
 
 def latest_per_key(df: DataFrame, key, order_desc) -> DataFrame:
     """One row per ``key``: the row that sorts first by ``order_desc`` (all descending).
@@ -14,13 +16,18 @@ def latest_per_key(df: DataFrame, key, order_desc) -> DataFrame:
     shuffle on ``key`` and again after it, so repeated deliveries shrink early.
     """
     key = [key] if isinstance(key, str) else list(key)
-    w = Window.partitionBy(*key).orderBy(*[F.col(c).desc() for c in order_desc])
+    w = Window.partitionBy(*key).orderBy(*[F.col(c).desc_nulls_last() for c in order_desc])
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def latest_response(df: DataFrame) -> DataFrame:
-    """Each respondent's line with the greatest loaded_ts, then the greatest source_file."""
-    return latest_per_key(df, "response_id", ["loaded_ts", "source_file"])
+    """Each respondent's line with the greatest loaded_ts, then the greatest source_file.
+
+    Lines tied on both are expected to be copies; should they differ, the answers
+    (descending, missing last) decide, so the kept line never depends on the order in
+    which lines were merged.
+    """
+    return latest_per_key(df, "response_id", ["loaded_ts", "source_file", "interview_ts", *spec.SURVEY_COLUMNS])
 
 
 def current_form(df: DataFrame) -> DataFrame:

@@ -210,9 +210,10 @@ SELECT site_code, count(*) AS lines, count(DISTINCT response_id) AS respondents,
 FROM survey_responses GROUP BY site_code
 """
 
-LATEST_RESPONSES = """
+LATEST_RESPONSES = f"""
 SELECT * FROM survey_responses
-QUALIFY row_number() OVER (PARTITION BY response_id ORDER BY loaded_ts DESC, source_file DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY response_id ORDER BY loaded_ts DESC, source_file DESC,
+                           interview_ts DESC NULLS LAST, {", ".join(c + " DESC NULLS LAST" for c in COLS)}) = 1
 """
 
 REGION_POSITIVE_RATES = f"""

@@ -36,14 +36,17 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
-    """A folder for one input data folder: ``<root>/riskframe/<data tag>/<parts...>``.
+    """A folder for one input data folder: ``<root>/riskframe/<version>/<data tag>/<parts...>``.
 
-    Outputs derived from different inputs never share a folder.
+    Outputs derived from different inputs never share a folder, and a new release never
+    resumes streams or reuses models written by an older one.
     """
+    from riskframe import __version__
+
     absolute = os.path.abspath(data_dir) if "://" not in data_dir else data_dir
     name = re.sub(r"[^A-Za-z0-9_.-]", "_", os.path.basename(absolute.rstrip("/"))) or "data"
     tag = f"{name}-{hashlib.sha1(absolute.encode()).hexdigest()[:10]}"
-    return os.path.join(shared_root(spark), "riskframe", tag, *parts)
+    return os.path.join(shared_root(spark), "riskframe", __version__, tag, *parts)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
