@@ -37,7 +37,7 @@ def form(form_id=1, revision=1, **overrides) -> dict:
     base = dict(form_id=form_id, revision=revision, submitted_ts=T0, received_ts=T0, channel="web",
                 age_group="60-64", sex="Male", bmi=24.5, phys_days=0, ment_days=0, high_bp=False,
                 high_chol=False, diabetes=False, stroke=False, smoker=False, heavy_alcohol=False,
-                active=True, fruits=False, veggies=False, note=None)
+                active=True, fruits=True, veggies=True, note=None)
     base.update(overrides)
     return base
 
