@@ -8,7 +8,7 @@ and a running total of negatives, done without sending a whole group to one task
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.operators.ranking import running_total
@@ -164,3 +164,55 @@ def best_model(metrics: DataFrame, split: str = "test", model="model_name", orde
     return (metrics.where(F.col("split") == split)
             .orderBy(F.col("auc").desc_nulls_last(), F.col(order).asc())
             .select(model, order, "auc").limit(1))
+
+
+def calibration(df: DataFrame, by=BY, label="label", score="probability", bands: int = 10) -> DataFrame:
+    """Observed positive rate against mean score in ``bands`` equal-width score bands.
+
+    A band is ``floor(score * bands)`` with a score of 1.0 folded into the top band; rows
+    with a null or NaN score are left out. The bands are a fixed, small domain, so this is
+    one grouped aggregation with a partial aggregate in every task.
+    """
+    p = F.col(score)
+    band = F.least(F.floor(p * bands).cast("int"), F.lit(bands - 1))
+    rows = df.where(p.isNotNull() & ~F.isnan(p)).withColumn("band", band)
+    return rows.groupBy(*by, "band").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg(score).alias("mean_probability"),
+        F.count_if(F.col(label) == 1).alias("positives"),
+    ).select(
+        *by, "band",
+        (F.col("band") / F.lit(float(bands))).alias("band_low"),
+        ((F.col("band") + 1) / F.lit(float(bands))).alias("band_high"),
+        "rows", "mean_probability", "positives",
+        (F.col("positives") / F.col("rows")).alias("observed_rate"),
+    )
+
+
+def disagreement(df: DataFrame, key="response_id", by=("split",), model="model_name",
+                 prediction="prediction") -> DataFrame:
+    """Keys per group by which model, if any, predicts differently from all the others.
+
+    Each key's predictions are reduced to the number of models and of positive predictions
+    (one shuffle on the key), so no pairs of models are formed. When exactly one of three or
+    more models differs from the rest it is the ``odd_model``; when all agree it is null;
+    any other split (including two models that differ) is ``mixed``.
+    """
+    s = df.where(F.col(prediction).isNotNull())
+    per = s.groupBy(key, *by).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum(prediction).alias("_ones"),
+        F.max_by(model, prediction).alias("_top"),
+        F.min_by(model, prediction).alias("_bottom"),
+    )
+    n, ones = F.col("_n"), F.col("_ones")
+    odd = (F.when((ones == 0) | (ones == n), F.lit(None).cast("string"))
+           .when((ones == 1) & (n > 2), F.col("_top"))
+           .when((ones == n - 1) & (n > 2), F.col("_bottom"))
+           .otherwise(F.lit("mixed")))
+    counted = per.groupBy(*by, odd.alias("odd_model")).agg(F.count(F.lit(1)).alias("respondents"))
+    # The share divides by the total of the same group, summed over the few odd_model rows
+    # with a window over an already tiny table.
+    total = F.sum("respondents").over(Window.partitionBy(*by))
+    return counted.select(*by, "odd_model", "respondents",
+                          (F.col("respondents") / total).alias("share_of_split"))

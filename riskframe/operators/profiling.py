@@ -212,3 +212,41 @@ def profile_by_site(df: DataFrame, site: str = "site_code", key: str = "response
         F.count(lab).alias("labelled"),
         F.count_if(lab == 1).alias("positives"),
     ).withColumn("positive_rate", F.try_divide(F.col("positives").cast("double"), F.col("labelled")))
+
+
+def load_delay_by_site(df: DataFrame, site: str = "site_code", interview: str = "interview_ts",
+                       loaded: str = "loaded_ts", late_days: int = 30) -> DataFrame:
+    """Per site: lines, lines loaded ``late_days`` or more after the interview, lines with
+    no interview time, and the exact median load delay in whole days.
+
+    The delay is counted in whole elapsed days, a small domain, so the exact median's
+    partial buffer (one counter per distinct value) stays small even for the busiest site.
+    Lines missing either time have no delay and are left out of the median.
+    """
+    micros = F.unix_micros(F.col(loaded)) - F.unix_micros(F.col(interview))
+    delay = F.floor(micros / F.lit(86_400_000_000)).cast("int")
+    return df.select(site, interview, delay.alias("_delay")).groupBy(site).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("_delay") >= late_days).alias("late_lines"),
+        F.count_if(F.col(interview).isNull()).alias("no_interview_time"),
+        F.percentile("_delay", 0.5).alias("median_delay_days"),
+    ).withColumn("late_share", F.col("late_lines") / F.col("lines"))
+
+
+def positive_rate_by_level(df: DataFrame, features, label: str = spec.LABEL) -> DataFrame:
+    """Rows, positives and positive rate at every level of every feature, one long table.
+
+    Each row is turned into one ``(feature, level)`` entry per feature by a generator in the
+    same stage as the scan, then one grouped aggregation with partial aggregation counts
+    them. Levels are the feature values as text; a null value is its own level.
+    """
+    entries = F.explode(F.array(*[
+        F.struct(F.lit(name).alias("feature"), F.col(name).cast("string").alias("level"))
+        for name in features
+    ]))
+    lab = F.col(label)
+    return df.select(lab, entries.alias("_e")).groupBy(
+        F.col("_e.feature").alias("feature"), F.col("_e.level").alias("level")
+    ).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(lab == 1).alias("positives"),
+    ).withColumn("positive_rate", F.col("positives") / F.col("rows"))

@@ -103,3 +103,15 @@ def auc_by_site(spark, data_dir):
     rows = scores_table(spark, data_dir).where((F.col("split") == "test") & F.col("probability").isNotNull())
     joined = rows.join(sites, "response_id", "inner")
     return metrics.roc_auc(joined, by=["model_name", "site_code"])
+
+
+def calibration_by_band(spark, data_dir):
+    """Observed positive rate against mean logged probability in ten probability bands,
+    per model and data set."""
+    return metrics.calibration(scores_table(spark, data_dir))
+
+
+def model_disagreement(spark, data_dir):
+    """Respondents per data set on whose predicted class the logged models do not all
+    agree, and which model is the odd one out."""
+    return metrics.disagreement(scores_table(spark, data_dir))

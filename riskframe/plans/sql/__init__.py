@@ -406,6 +406,55 @@ FROM c WHERE category IS NOT NULL
 """
 
 # Query names and the statement stating each one's result.
+CALIBRATION_BY_BAND = """
+SELECT model_name, split, band, band / 10.0 AS band_low, (band + 1) / 10.0 AS band_high, count(*) AS rows,
+       avg(probability) AS mean_probability, count(*) FILTER (WHERE label = 1) AS positives,
+       count(*) FILTER (WHERE label = 1) / count(*) AS observed_rate
+FROM (SELECT *, least(floor(probability * 10)::INTEGER, 9) AS band FROM model_scores
+      WHERE probability IS NOT NULL AND NOT isnan(probability))
+GROUP BY model_name, split, band
+"""
+
+MODEL_DISAGREEMENT = """
+WITH per AS (
+  SELECT response_id, split, count(*) AS n, sum(prediction) AS ones,
+         max(CASE WHEN prediction = 1 THEN model_name END) AS one_model,
+         max(CASE WHEN prediction = 0 THEN model_name END) AS zero_model
+  FROM model_scores WHERE prediction IS NOT NULL GROUP BY response_id, split
+), labelled AS (
+  SELECT split, CASE WHEN ones = 0 OR ones = n THEN NULL
+                     WHEN ones = 1 AND n > 2 THEN one_model
+                     WHEN ones = n - 1 AND n > 2 THEN zero_model
+                     ELSE 'mixed' END AS odd_model
+  FROM per
+)
+SELECT split, odd_model, count(*) AS respondents,
+       count(*) / sum(count(*)) OVER (PARTITION BY split) AS share_of_split
+FROM labelled GROUP BY split, odd_model
+"""
+
+SITE_LOAD_DELAY = """
+SELECT site_code, count(*) AS lines, count(*) FILTER (WHERE delay >= 30) AS late_lines,
+       count(*) FILTER (WHERE interview_ts IS NULL) AS no_interview_time,
+       quantile_cont(delay, 0.5) AS median_delay_days,
+       count(*) FILTER (WHERE delay >= 30) / count(*) AS late_share
+FROM (SELECT site_code, interview_ts,
+             floor((epoch_us(loaded_ts) - epoch_us(interview_ts)) / 86400000000)::INTEGER AS delay
+      FROM survey_responses)
+GROUP BY site_code
+"""
+
+_LEVEL_FEATURES = [c for c in spec.DERIVED_COLUMNS if c != "BMI_capped"]
+
+POSITIVE_RATE_BY_FEATURE_LEVEL = "WITH prepared AS (" + PREPARED_SURVEY + ")\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS feature, CAST({c} AS VARCHAR) AS level, count(*) AS rows, "
+    f"count(*) FILTER (WHERE HeartDiseaseorAttack = 1) AS positives, "
+    f"count(*) FILTER (WHERE HeartDiseaseorAttack = 1) / count(*) AS positive_rate "
+    f"FROM prepared GROUP BY 2"
+    for c in _LEVEL_FEATURES
+)
+
+
 _BY_QUERY = {
     "general_health_label": GENERAL_HEALTH_LABELS,
     "bmi_category": BMI_CATEGORIES,
@@ -463,6 +512,10 @@ _BY_QUERY = {
     "intake_current_forms": CURRENT_FORMS,
     "stream_intake_validation_counts": HOURLY_VALIDATION_COUNTS,
     "string_index_categories": CATEGORY_INDICES,
+    "calibration_by_band": CALIBRATION_BY_BAND,
+    "model_disagreement": MODEL_DISAGREEMENT,
+    "site_load_delay": SITE_LOAD_DELAY,
+    "positive_rate_by_feature_level": POSITIVE_RATE_BY_FEATURE_LEVEL,
 }
 
 

@@ -245,3 +245,17 @@ def clean_csv_round_trip(spark, data_dir):
     out = work_dir(spark, data_dir, "export", "survey_clean_single")
     write_csv(prepared_survey(spark, data_dir), out, single_file=True)
     return read_csv(spark, out, schema=schemas.PREPARED_SCHEMA)
+
+
+def site_load_delay(spark, data_dir):
+    """Per collecting site: late loads, lines with no interview time, median load delay."""
+    return profiling.load_delay_by_site(survey_table(spark, data_dir))
+
+
+# Derived features whose levels are reported; the capped BMI is continuous and left out.
+LEVEL_FEATURES = [c for c in spec.DERIVED_COLUMNS if c != "BMI_capped"]
+
+
+def positive_rate_by_feature_level(spark, data_dir):
+    """Heart-disease prevalence at every level of every derived feature of prepared rows."""
+    return profiling.positive_rate_by_level(prepared_survey(spark, data_dir), LEVEL_FEATURES)

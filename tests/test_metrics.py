@@ -84,3 +84,52 @@ def test_best_model_prefers_earlier_on_ties_and_ranks_null_last(spark):
     table = spark.createDataFrame(rows, "model_name string, model_order int, split string, auc double")
     best = metrics.best_model(table).first()
     assert (best.model_name, best.model_order) == ("a", 1)
+
+
+def test_calibration_folds_one_into_top_band_and_skips_missing_scores(spark):
+    df = frame(spark, [1, 0, 1, 0, 1, 0], [0] * 6, [1.0, 0.95, 0.05, 0.0, None, float("nan")])
+    got = {r.band: r for r in metrics.calibration(df).collect()}
+    assert set(got) == {0, 9}
+    assert (got[9].rows, got[9].positives, got[9].observed_rate) == (2, 1, 0.5)
+    assert got[9].mean_probability == pytest.approx(0.975)
+    assert (got[9].band_low, got[9].band_high) == pytest.approx((0.9, 1.0))
+    assert (got[0].rows, got[0].positives) == (2, 1)
+
+
+DIS_SCHEMA = "response_id long, model_name string, split string, prediction int"
+
+
+def brute_disagreement(rows):
+    """Odd model per (split, respondent) by looking at every respondent's predictions."""
+    per = {}
+    for rid, model, split, pred in rows:
+        if pred is not None:
+            per.setdefault((split, rid), []).append((model, pred))
+    counts = {}
+    for (split, _), preds in per.items():
+        values = [p for _, p in preds]
+        minority = [m for m, p in preds if values.count(p) == 1]
+        if len(set(values)) == 1:
+            odd = None
+        elif len(preds) > 2 and len(minority) == 1:
+            odd = minority[0]
+        else:
+            odd = "mixed"
+        counts[(split, odd)] = counts.get((split, odd), 0) + 1
+    return counts
+
+
+def test_disagreement_matches_brute_force(spark):
+    rng = random.Random(5)
+    models = ["a", "b", "c"]
+    rows = []
+    for rid in range(400):
+        split = rng.choice(["train", "test"])
+        # Some respondents are scored by only two models, some carry a null prediction.
+        for m in models[: rng.choice([2, 3, 3, 3])]:
+            rows.append((rid, m, split, None if rng.random() < 0.03 else int(rng.random() < 0.3)))
+    got = metrics.disagreement(spark.createDataFrame(rows, DIS_SCHEMA)).collect()
+    expected = brute_disagreement(rows)
+    assert {(r.split, r.odd_model): r.respondents for r in got} == expected
+    for split in ("train", "test"):
+        assert sum(r.share_of_split for r in got if r.split == split) == pytest.approx(1.0)

@@ -65,6 +65,10 @@ CASES = [
     (upserts.intake_current_forms, sql.CURRENT_FORMS),
     (intake_streams.stream_intake_validation_counts, sql.HOURLY_VALIDATION_COUNTS),
     (training.category_indices, sql.CATEGORY_INDICES),
+    (scores.calibration_by_band, sql.CALIBRATION_BY_BAND),
+    (scores.model_disagreement, sql.MODEL_DISAGREEMENT),
+    (survey.site_load_delay, sql.SITE_LOAD_DELAY),
+    (survey.positive_rate_by_feature_level, sql.POSITIVE_RATE_BY_FEATURE_LEVEL),
 ]
 
 
