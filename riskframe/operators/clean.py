@@ -81,14 +81,15 @@ def winsorize(df: DataFrame, col: str = "BMI", probs=spec.WINSOR_PROBS,
               out_col: str = "BMI_capped", bounds: DataFrame | None = None) -> DataFrame:
     """Add ``out_col``: ``col`` clipped to its exact ``probs`` quantiles. No row is dropped.
 
-    The bounds are a one-row aggregate, so broadcasting them is always safe.
+    The bounds are a one-row aggregate used as a scalar subquery: Spark computes it once
+    and passes the two values to every task, with no join.
     """
     if bounds is None:
         bounds = quantile_bounds(df, col, probs)
+    b = bounds.select(F.struct("lo", "hi")).scalar()
+    lo, hi = b.getField("lo"), b.getField("hi")
     x = F.col(col)
-    capped = F.when(x < F.col("lo"), F.col("lo")).when(x > F.col("hi"), F.col("hi")).otherwise(x)
-    out = df.crossJoin(F.broadcast(bounds.select("lo", "hi")))
-    return out.withColumn(out_col, capped).drop("lo", "hi")
+    return df.withColumn(out_col, F.when(x < lo, lo).when(x > hi, hi).otherwise(x))
 
 
 def prepare(df: DataFrame, cols=spec.SURVEY_COLUMNS, upper: int = spec.DAY_LIMIT) -> DataFrame:

@@ -15,8 +15,9 @@ from riskframe.functions.missing import any_missing, is_missing
 from riskframe.operators.ranking import exact_quantiles
 
 
-def _long(row: DataFrame, names, fields: dict[str, str]) -> DataFrame:
-    """Unpivot a one-row frame with columns ``<i>_<field>`` into one row per name."""
+def _long(row: DataFrame, names, fields: dict[str, str], keep=()) -> DataFrame:
+    """Unpivot a one-row frame with columns ``<i>_<field>`` into one row per name; the
+    columns in ``keep`` are repeated on every row."""
     structs = [
         F.struct(
             F.lit(name).alias("column_name"),
@@ -25,8 +26,8 @@ def _long(row: DataFrame, names, fields: dict[str, str]) -> DataFrame:
         )
         for i, name in enumerate(names)
     ]
-    out = row.select(F.explode(F.array(*structs)).alias("_r")).select("_r.*")
-    return out.select("column_name", "position", *[F.col(f).cast(t) for f, t in fields.items()])
+    out = row.select(*keep, F.explode(F.array(*structs)).alias("_r")).select(*keep, "_r.*")
+    return out.select("column_name", "position", *[F.col(f).cast(t) for f, t in fields.items()], *keep)
 
 
 def preview(df: DataFrame, n: int = 5, cols=None, order_by=("response_id", "loaded_ts", "source_file")) -> DataFrame:
@@ -168,7 +169,8 @@ def survey_profile_report(df: DataFrame, cols=spec.SURVEY_COLUMNS, label: str =
     and label counts repeated on every row.
 
     Two aggregates: one scan for the per-column and label counts, one grouping for the
-    distinct combinations. Both return one row, joined by broadcast.
+    distinct combinations. The table-wide counts ride along the unpivot of the first; the
+    distinct count is a one-row scalar subquery.
     """
     fields = df.schema.fields
     aggs = []
@@ -183,16 +185,15 @@ def survey_profile_report(df: DataFrame, cols=spec.SURVEY_COLUMNS, label: str =
         F.count_if(lab.isNull()).alias("label_null"),
     ]
     row = df.agg(*aggs)
-    per_col = _long(row, [f.name for f in fields], {"non_null": "bigint", "missing": "bigint"})
+    totals = ["total_rows", "label_positive", "label_negative", "label_null"]
+    per_col = _long(row, [f.name for f in fields], {"non_null": "bigint", "missing": "bigint"}, keep=totals)
     types = {f.name: f.dataType.simpleString() for f in fields}
     type_col = F.create_map(*[x for k, v in types.items() for x in (F.lit(k), F.lit(v))])
-    totals = row.select("total_rows", "label_positive", "label_negative", "label_null")
-    dups = duplicate_count(df, cols).select("distinct_rows")
-    out = per_col.crossJoin(F.broadcast(totals)).crossJoin(F.broadcast(dups))
-    return out.select(
+    distinct = duplicate_count(df, cols).select("distinct_rows").scalar()
+    return per_col.select(
         "column_name", F.col("position").cast("int"), type_col[F.col("column_name")].alias("data_type"),
         "non_null", "missing", "total_rows",
-        (F.col("total_rows") - F.col("distinct_rows")).alias("duplicate_rows"),
+        (F.col("total_rows") - distinct).alias("duplicate_rows"),
         "label_positive", "label_negative", "label_null",
     )
 

@@ -27,7 +27,10 @@ def sketch_buckets(df: DataFrame, group_cols, order_col: str, buckets: int = DEF
     bounds = df.groupBy(*group_cols).agg(
         F.percentile_approx(order_col, probs, 10 * buckets).alias("_bounds")
     )
-    joined = df.join(bounds, list(group_cols), "left") if group_cols else df.crossJoin(bounds)
+    if not group_cols:
+        edges = bounds.select("_bounds").scalar()
+        return df.withColumn(out_col, F.size(F.filter(edges, lambda b: b < F.col(order_col))))
+    joined = df.join(bounds, list(group_cols), "left")
     bucket = F.size(F.filter("_bounds", lambda b: b < F.col(order_col)))
     return joined.withColumn(out_col, bucket).drop("_bounds")
 

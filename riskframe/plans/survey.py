@@ -229,7 +229,9 @@ def export_prepared(survey: DataFrame, out_path: str, report_path: str | None =
     if report_path is not None:
         funnel = profiling.cleaning_funnel(survey)
         violations = profiling.range_violations(clean.drop_duplicates(clean.drop_missing(survey)))
-        funnel.crossJoin(violations).write.mode("overwrite").parquet(report_path)
+        v = violations.select(F.struct("*")).scalar()
+        funnel.select("*", *[v.getField(c).alias(c) for c in violations.columns]).write.mode(
+            "overwrite").parquet(report_path)
     return read_csv(survey.sparkSession, out_path, schema=schemas.PREPARED_SCHEMA)
 
 
