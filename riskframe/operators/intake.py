@@ -4,12 +4,13 @@ and end-to-end risk assessment with a fitted pipeline."""
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe import spec
 from riskframe.functions import features as feat
 from riskframe.functions import intake as rules
+from riskframe.operators.latest import previous_in_order
 from riskframe.operators.models import score
 
 KEY = ["form_id", "revision"]
@@ -103,3 +104,37 @@ def assess(model: PipelineModel, df: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("tier"),
     )
     return valid_rows.unionByName(invalid_rows)
+
+
+def _comparable(name: str) -> Column:
+    """An answer as compared between revisions: text without case or white space, so a
+    re-typed ``Female `` is not a change; other answers as stored."""
+    c = F.col(name)
+    if name in ("age_group", "sex"):
+        return F.lower(F.regexp_replace(c, r"\s+", ""))
+    return c
+
+
+def revision_changes(df: DataFrame, fields=rules.VALIDATED_FIELDS) -> DataFrame:
+    """Per form and received revision after its first: the previous received revision and
+    the answers that differ from it, in form order.
+
+    A null answer differs from a given one; two nulls are equal. Retried copies are
+    dropped first. The previous revision is found in blocks of revision numbers (see
+    ``previous_in_order``); its answers come from an equi-join on ``(form_id, revision)``,
+    a key that is unique, so no form, however busy, lands in one task.
+    """
+    subs = distinct_submissions(df).select(*KEY, *fields)
+    paired = previous_in_order(subs.select(*KEY), "form_id", "revision", "from_revision").where(
+        F.col("from_revision").isNotNull())
+    before = subs.select(F.col("form_id"), F.col("revision").alias("from_revision"),
+                         *[_comparable(f).alias(f"_was_{f}") for f in fields])
+    now = subs.select(*KEY, *[_comparable(f).alias(f"_now_{f}") for f in fields])
+    joined = paired.join(now, KEY).join(before, ["form_id", "from_revision"])
+    changed = F.array_compact(F.array(*[
+        F.when(~F.col(f"_now_{f}").eqNullSafe(F.col(f"_was_{f}")), F.lit(f)) for f in fields
+    ]))
+    return joined.select(
+        "form_id", "from_revision", F.col("revision").alias("to_revision"),
+        changed.alias("changed_fields"), F.size(changed).alias("changed_count"),
+    )

@@ -33,3 +33,24 @@ def latest_response(df: DataFrame) -> DataFrame:
 def current_form(df: DataFrame) -> DataFrame:
     """Each form's highest revision; times do not decide."""
     return latest_per_key(df, "form_id", ["revision"])
+
+
+def previous_in_order(df: DataFrame, key, order: str, out_col: str, block: int = 1024) -> DataFrame:
+    """Add ``out_col``: the greatest ``order`` value below this row's within the same key.
+
+    Rows must be distinct in ``key + [order]`` and ``order`` must be a whole number. A
+    window over the whole key would send a key with very many rows to one task, so the
+    order values are cut into blocks of ``block`` consecutive numbers: the previous value
+    is looked up inside ``(key, block)``, and the first row of a block takes the last value
+    of the closest earlier block from a small table with one row per non-empty block.
+    """
+    key = [key] if isinstance(key, str) else list(key)
+    blk = F.floor(F.col(order) / F.lit(block))
+    rows = df.withColumn("_block", blk)
+    inside = Window.partitionBy(*key, "_block").orderBy(order)
+    rows = rows.withColumn("_prev", F.lag(order).over(inside))
+    blocks = rows.groupBy(*key, "_block").agg(F.max(order).alias("_last"))
+    earlier = Window.partitionBy(*key).orderBy("_block")
+    blocks = blocks.select(*key, "_block", F.lag("_last").over(earlier).alias("_block_prev"))
+    out = rows.join(blocks, key + ["_block"], "left")
+    return out.withColumn(out_col, F.coalesce("_prev", "_block_prev")).drop("_block", "_prev", "_block_prev")

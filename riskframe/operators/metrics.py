@@ -216,3 +216,40 @@ def disagreement(df: DataFrame, key="response_id", by=("split",), model="model_n
     total = F.sum("respondents").over(Window.partitionBy(*by))
     return counted.select(*by, "odd_model", "respondents",
                           (F.col("respondents") / total).alias("share_of_split"))
+
+
+def lift_table(df: DataFrame, by=BY, key="response_id", label="label", score="probability",
+               tiles: int = 10) -> DataFrame:
+    """Gains table: rows ranked by descending score, cut into ``tiles`` equal tiles per
+    group, with positives, captured share of all positives and lift per tile.
+
+    Ties in score are broken by ``key`` so every row has one exact position. Positions come
+    from ``running_total`` (sketch buckets, then local running sums), so a group is never
+    sorted in one task; the per-tile table is tiny and takes the cumulative windows.
+    Rows with a null or NaN score are left out.
+    """
+    by = list(by)
+    p = F.col(score)
+    rows = df.where(p.isNotNull() & ~F.isnan(p)).select(
+        *by, key, label, score, (-p).alias("_neg"), F.lit(1).alias("_one"))
+    ranked = running_total(rows, by, ["_neg", key], "_one", "_position")
+    sizes = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
+    tile = (F.floor(F.col("_position") * tiles / F.col("_n")) + 1).cast("int")
+    per_tile = ranked.join(sizes, by).groupBy(*by, tile.alias("tile")).agg(
+        F.count(F.lit(1)).alias("respondents"),
+        F.count_if(F.col(label) == 1).alias("positives"),
+        F.min(score).alias("min_probability"),
+        F.max(score).alias("max_probability"),
+    )
+    whole = Window.partitionBy(*by)
+    upto = whole.orderBy("tile").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    all_pos, all_n = F.sum("positives").over(whole), F.sum("respondents").over(whole)
+    cum_pos, cum_n = F.sum("positives").over(upto), F.sum("respondents").over(upto)
+    base_rate = all_pos / all_n
+    return per_tile.select(
+        *by, "tile", "respondents", "positives", "min_probability", "max_probability",
+        cum_pos.alias("cumulative_positives"),
+        F.try_divide(cum_pos.cast("double"), all_pos).alias("captured_share"),
+        F.try_divide(F.col("positives") / F.col("respondents"), base_rate).alias("lift"),
+        F.try_divide(cum_pos / cum_n, base_rate).alias("cumulative_lift"),
+    )

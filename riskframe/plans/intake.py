@@ -44,6 +44,12 @@ def invalid_reasons(spark, data_dir):
     return fields.groupBy("channel", "field").agg(F.count(F.lit(1)).alias("submissions"))
 
 
+def revision_changes(spark, data_dir):
+    """Per form and received revision after the first: which answers changed since the
+    previous received revision, to see what people correct before the final score."""
+    return intake.revision_changes(intake_table(spark, data_dir))
+
+
 def score_forms(spark: SparkSession, data_dir: str, model_path: str, out_path: str) -> DataFrame:
     """Score every submission with the model at ``model_path``; write and return the table."""
     scored = intake.assess(load_model(model_path), intake_table(spark, data_dir))

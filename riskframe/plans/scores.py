@@ -115,3 +115,10 @@ def model_disagreement(spark, data_dir):
     """Respondents per data set on whose predicted class the logged models do not all
     agree, and which model is the odd one out."""
     return metrics.disagreement(scores_table(spark, data_dir))
+
+
+def lift_by_decile(spark, data_dir):
+    """Per model on the test set: positives captured in each tenth of respondents ranked
+    by logged probability, the gains table behind a screening cut-off."""
+    rows = scores_table(spark, data_dir).where(F.col("split") == "test")
+    return metrics.lift_table(rows)

@@ -455,6 +455,54 @@ POSITIVE_RATE_BY_FEATURE_LEVEL = "WITH prepared AS (" + PREPARED_SURVEY + ")\n"
 )
 
 
+LIFT_BY_DECILE = """
+WITH ranked AS (
+  SELECT model_name, split, label, probability,
+         row_number() OVER (PARTITION BY model_name, split ORDER BY probability DESC, response_id) - 1 AS pos,
+         count(*) OVER (PARTITION BY model_name, split) AS n
+  FROM model_scores WHERE split = 'test' AND probability IS NOT NULL AND NOT isnan(probability)
+), tiles AS (
+  SELECT model_name, split, (floor(pos * 10 / n) + 1)::INTEGER AS tile, count(*) AS respondents,
+         count(*) FILTER (WHERE label = 1) AS positives, min(probability) AS min_probability,
+         max(probability) AS max_probability
+  FROM ranked GROUP BY ALL
+), sums AS (
+  SELECT *, sum(positives) OVER (PARTITION BY model_name, split ORDER BY tile) AS cumulative_positives,
+         sum(respondents) OVER (PARTITION BY model_name, split ORDER BY tile) AS cumulative_respondents,
+         sum(positives) OVER (PARTITION BY model_name, split) AS all_positives,
+         sum(respondents) OVER (PARTITION BY model_name, split) AS all_respondents
+  FROM tiles
+)
+SELECT model_name, split, tile, respondents, positives, min_probability, max_probability, cumulative_positives,
+       cumulative_positives / NULLIF(all_positives, 0) AS captured_share,
+       (positives / respondents) / NULLIF(all_positives / all_respondents, 0) AS lift,
+       (cumulative_positives / cumulative_respondents) / NULLIF(all_positives / all_respondents, 0) AS cumulative_lift
+FROM sums
+"""
+
+_REVISION_FIELDS = ["age_group", "sex", "bmi", "phys_days", "ment_days", "high_bp", "high_chol", "diabetes",
+                    "stroke", "smoker", "heavy_alcohol", "active", "fruits", "veggies"]
+
+
+def _as_compared(f: str) -> str:
+    return f"lower(regexp_replace({f}, '\\s+', '', 'g'))" if f in ("age_group", "sex") else f
+
+
+REVISION_CHANGES = f"""
+WITH subs AS (SELECT DISTINCT form_id, revision, {", ".join(_as_compared(f) + " AS " + f for f in _REVISION_FIELDS)}
+              FROM intake_forms),
+paired AS (
+  SELECT form_id, revision, lag(revision) OVER w AS from_revision,
+         {", ".join(f"{f} IS DISTINCT FROM lag({f}) OVER w AS c_{f}" for f in _REVISION_FIELDS)}
+  FROM subs WINDOW w AS (PARTITION BY form_id ORDER BY revision)
+)
+SELECT form_id, from_revision, revision AS to_revision,
+       list_filter([{", ".join(f"CASE WHEN c_{f} THEN '{f}' END" for f in _REVISION_FIELDS)}], lambda x: x IS NOT NULL)
+         AS changed_fields,
+       ({" + ".join(f"c_{f}::INTEGER" for f in _REVISION_FIELDS)}) AS changed_count
+FROM paired WHERE from_revision IS NOT NULL
+"""
+
 _BY_QUERY = {
     "general_health_label": GENERAL_HEALTH_LABELS,
     "bmi_category": BMI_CATEGORIES,
@@ -516,6 +564,8 @@ _BY_QUERY = {
     "model_disagreement": MODEL_DISAGREEMENT,
     "site_load_delay": SITE_LOAD_DELAY,
     "positive_rate_by_feature_level": POSITIVE_RATE_BY_FEATURE_LEVEL,
+    "lift_by_decile": LIFT_BY_DECILE,
+    "intake_revision_changes": REVISION_CHANGES,
 }
 
 

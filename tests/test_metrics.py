@@ -133,3 +133,26 @@ def test_disagreement_matches_brute_force(spark):
     assert {(r.split, r.odd_model): r.respondents for r in got} == expected
     for split in ("train", "test"):
         assert sum(r.share_of_split for r in got if r.split == split) == pytest.approx(1.0)
+
+
+def test_lift_table_matches_sorted_brute_force(spark):
+    rng = random.Random(9)
+    n = 503
+    labels = [int(rng.random() < 0.25) for _ in range(n)]
+    probs = [None if rng.random() < 0.02 else round(rng.random() * 0.6 + 0.3 * y, 1) for y in labels]
+    schema = "response_id long, model_name string, split string, label int, probability double"
+    df = spark.createDataFrame([(i, "m", "test", y, p) for i, (y, p) in enumerate(zip(labels, probs))], schema)
+    got = {r.tile: r for r in metrics.lift_table(df).collect()}
+    ranked = sorted(((p, i, y) for i, (y, p) in enumerate(zip(labels, probs)) if p is not None),
+                    key=lambda t: (-t[0], t[1]))
+    total_pos = sum(y for _, _, y in ranked)
+    cum = 0
+    for tile in range(1, 11):
+        members = [t for pos, t in enumerate(ranked) if pos * 10 // len(ranked) + 1 == tile]
+        pos = sum(y for _, _, y in members)
+        cum += pos
+        r = got[tile]
+        assert (r.respondents, r.positives, r.cumulative_positives) == (len(members), pos, cum)
+        assert r.captured_share == pytest.approx(cum / total_pos)
+        assert r.lift == pytest.approx((pos / len(members)) / (total_pos / len(ranked)))
+    assert set(got) == set(range(1, 11))

@@ -69,6 +69,8 @@ CASES = [
     (scores.model_disagreement, sql.MODEL_DISAGREEMENT),
     (survey.site_load_delay, sql.SITE_LOAD_DELAY),
     (survey.positive_rate_by_feature_level, sql.POSITIVE_RATE_BY_FEATURE_LEVEL),
+    (scores.lift_by_decile, sql.LIFT_BY_DECILE),
+    (intake.revision_changes, sql.REVISION_CHANGES),
 ]
 
 
