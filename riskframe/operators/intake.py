@@ -4,7 +4,7 @@ and end-to-end risk assessment with a fitted pipeline."""
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe import spec
@@ -138,3 +138,18 @@ def revision_changes(df: DataFrame, fields=rules.VALIDATED_FIELDS) -> DataFrame:
         "form_id", "from_revision", F.col("revision").alias("to_revision"),
         changed.alias("changed_fields"), F.size(changed).alias("changed_count"),
     )
+
+
+def weekly_tier_shares(scored: DataFrame, time_col: str = "submitted_ts", by=("channel",)) -> DataFrame:
+    """Per week (starting Monday, UTC) and ``by``: valid scored forms in each risk tier and
+    the tier's share of that week's valid forms.
+
+    Weeks, channels and tiers form a small domain, so this is one grouped aggregation with
+    a partial aggregate in every task; the shares are a window over the aggregated rows.
+    """
+    by = list(by)
+    week = F.date_trunc("week", F.col(time_col)).alias("week_start")
+    counted = scored.where(F.col("is_valid") & F.col("tier").isNotNull()).groupBy(week, *by, "tier").agg(
+        F.count(F.lit(1)).alias("forms"))
+    total = F.sum("forms").over(Window.partitionBy("week_start", *by))
+    return counted.select("week_start", *by, "tier", "forms", (F.col("forms") / total).alias("share_of_week"))

@@ -38,3 +38,28 @@ def test_revision_changes_names_changed_answers_in_form_order(spark):
         (1, 3, 4): (["smoker"], 1),
         (3, 2, 5): (["age_group"], 1),
     }
+
+
+def test_weekly_tier_shares_split_by_week_and_channel(spark):
+    import datetime
+
+    from riskframe.operators.intake import weekly_tier_shares
+
+    monday = datetime.datetime(2024, 1, 1, 9)
+    rows = [
+        (monday, "web", True, "Low Risk"),
+        (monday + datetime.timedelta(days=6), "web", True, "High Risk"),
+        (monday + datetime.timedelta(days=6), "web", True, "High Risk"),
+        (monday + datetime.timedelta(days=7), "web", True, "Low Risk"),
+        (monday, "kiosk", True, "Moderate Risk"),
+        (monday, "web", False, None),
+    ]
+    df = spark.createDataFrame(rows, "submitted_ts timestamp, channel string, is_valid boolean, tier string")
+    got = {(r.week_start.date().isoformat(), r.channel, r.tier): (r.forms, r.share_of_week)
+           for r in weekly_tier_shares(df).collect()}
+    assert got == {
+        ("2024-01-01", "web", "Low Risk"): (1, 1 / 3),
+        ("2024-01-01", "web", "High Risk"): (2, 2 / 3),
+        ("2024-01-08", "web", "Low Risk"): (1, 1.0),
+        ("2024-01-01", "kiosk", "Moderate Risk"): (1, 1.0),
+    }
