@@ -19,11 +19,23 @@ from riskframe import spec
 from riskframe.operators import encode, metrics, models, split
 from riskframe.plans.survey import prepared_survey
 from riskframe.sources.models import load_model, model_folder_name, save_model
-from riskframe.sources.workspace import exists, work_dir
+from riskframe.sources.workspace import exists, shared_root, work_dir
 
 KEEP = spec.SURVEY_COLUMNS
 
 
+def fitting_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prepared survey, checkpointed to the shared checkpoint folder.
+
+    Estimators pass over their input several times (indexers, scalers, solver
+    iterations); a checkpoint keeps each pass a plain read instead of a rerun of the
+    cleaning plan, and a lost executor recomputes from the checkpoint files. Each call
+    gets its own checkpoint, so no result still in use is ever overwritten.
+    """
+    shared_root(spark)
+    return prepared_survey(spark, data_dir).checkpoint()
+
+
 def random_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepared rows assigned 80/10/10 by a seeded draw on their values."""
     return split.random_split(prepared_survey(spark, data_dir).select(*KEEP)).select(*KEEP, "split")
@@ -52,7 +64,7 @@ def one_hot_rows(spark, data_dir):
     """The three categorical inputs one-hot encoded, fitted on all prepared rows."""
     from pyspark.ml import Pipeline
 
-    prepared = prepared_survey(spark, data_dir)
+    prepared = fitting_table(spark, data_dir)
     fitted = Pipeline(stages=[encode.indexer(), encode.one_hot_encoder()]).fit(prepared)
     cols = [f"{c}_onehot" for c in spec.CATEGORICAL_INPUTS]
     return _arrays(fitted.transform(prepared), cols).select(*KEEP, *cols)
@@ -63,7 +75,7 @@ def assembled_rows(spark, data_dir):
     from pyspark.ml import Pipeline
     from pyspark.ml.feature import VectorAssembler
 
-    prepared = prepared_survey(spark, data_dir)
+    prepared = fitting_table(spark, data_dir)
     cats = spec.CATEGORICAL_INPUTS
     stages = [
         encode.indexer(), encode.one_hot_encoder(),
@@ -83,12 +95,12 @@ def layout_rows(prepared: DataFrame, layout: str, fit_on: DataFrame | None = Non
 
 def scaled_rows(spark, data_dir):
     """The one-hot feature array divided slot by slot by its sample standard deviation."""
-    return layout_rows(prepared_survey(spark, data_dir), "scaled").withColumnRenamed("features", "scaled")
+    return layout_rows(fitting_table(spark, data_dir), "scaled").withColumnRenamed("features", "scaled")
 
 
 def zscored_rows(spark, data_dir):
     """The 15 numeric inputs centred and divided by their population standard deviation."""
-    prepared = prepared_survey(spark, data_dir)
+    prepared = fitting_table(spark, data_dir)
     z = encode.zscore_transformer(prepared)
     return z.transform(prepared).select(
         *KEEP, F.array(*[F.col(f"{c}_z") for c in spec.NUMERIC_INPUTS]).alias("zscored"))
@@ -96,7 +108,7 @@ def zscored_rows(spark, data_dir):
 
 def all_layout_rows(spark, data_dir):
     """Every prepared row in each of the four layouts."""
-    prepared = prepared_survey(spark, data_dir)
+    prepared = fitting_table(spark, data_dir)
     out = None
     for layout in encode.LAYOUTS:
         rows = layout_rows(prepared, layout).select(*KEEP, F.lit(layout).alias("layout"), "features")
@@ -107,7 +119,7 @@ def all_layout_rows(spark, data_dir):
 def logistic_terms(spark, data_dir):
     """Elastic-net logistic regression on the scaled layout of all prepared rows: one row
     per term with its coefficient on the scaled slot."""
-    prepared = prepared_survey(spark, data_dir)
+    prepared = fitting_table(spark, data_dir)
     fitted = models.fit_logistic(prepared)
     lr = fitted.stages[-1]
     names = encode.slot_names(fitted, "scaled")
@@ -118,7 +130,7 @@ def logistic_terms(spark, data_dir):
 
 
 def _in_sample(spark, data_dir, fitter) -> DataFrame:
-    prepared = prepared_survey(spark, data_dir)
+    prepared = fitting_table(spark, data_dir)
     return models.score(fitter(prepared), prepared, keep=KEEP)
 
 
