@@ -7,6 +7,12 @@ from array import array
 from functools import lru_cache
 
 CACHED_WORDS = 1_000_000
+MARKS = ".,;:!?"
+
+#: The byte-level alphabet: printable Latin-1 characters stand for themselves, the other
+#: bytes for the characters from 256 on.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+ALPHABET = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 
 
 @lru_cache(maxsize=2)
@@ -21,7 +27,8 @@ def _loaded(definition: str):
 
 
 class WordTokenizer:
-    """A tokenizer that drops white space, so that a text's ids are those of its words.
+    """A lower-casing byte-level BPE tokenizer that drops white space, so that a text's ids
+    are those of its words.
 
     The definition is read once where the job is planned and travels with the job; workers
     need no file. Each distinct word is tokenized once per worker, for as long as the cache
@@ -43,8 +50,26 @@ class WordTokenizer:
         out = []
         for i in range(0, len(texts), 1000):
             words = [text.split() if text else [] for text in texts[i:i + 1000]]
-            new = list({word for split in words for word in split if word not in cache})
-            for word, found in zip(new, tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)):
-                cache[word] = array("I", found.ids).tobytes()
+            self._learn({word for split in words for word in split if word not in cache}, tokenizer, cache)
             out += [b"".join(map(cache.__getitem__, split)) for split in words]
         return out
+
+    @staticmethod
+    def _learn(words: set[bytes], tokenizer, cache: dict[bytes, bytes]) -> None:
+        """Latin words, with or without marks behind them, go straight to the BPE model;
+        normalizing and splitting would leave them as they are."""
+        model, marks, others = tokenizer.model, {"": b""}, []
+        for word in words:
+            text = word.decode()
+            stem = text.rstrip(MARKS)
+            letters = stem.lower()
+            if letters.isalpha() and max(letters) < "ɐ":
+                behind = text[len(stem):]
+                if behind not in marks:
+                    marks[behind] = array("I", tokenizer.encode(behind, add_special_tokens=False).ids).tobytes()
+                tokens = model.tokenize(letters.encode().decode("latin-1").translate(ALPHABET))
+                cache[word] = array("I", [token.id for token in tokens]).tobytes() + marks[behind]
+            else:
+                others.append(word)
+        for word, found in zip(others, tokenizer.encode_batch_fast([w.decode() for w in others], add_special_tokens=False)):
+            cache[word] = array("I", found.ids).tobytes()
