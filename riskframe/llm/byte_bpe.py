@@ -22,7 +22,7 @@ SPLIT = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 1_500_000
 
 
 def merge_ranked(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -81,13 +81,13 @@ class ByteBpe:
         def encoded(texts: pa.Array) -> pa.Array:
             ranks, _, split, cache = _loaded(self.definition, self.pattern)
             out = []
-            for text in texts.to_pylist():
+            for i in range(0, len(texts), 500):
                 if len(cache) > CACHED_PIECES:
                     cache.clear()
-                pieces = split.findall(text) if text else []
-                for piece in set(pieces).difference(cache):
+                pieces = [split.findall(text) if text else [] for text in texts[i:i + 500].to_pylist()]
+                for piece in set().union(*pieces).difference(cache):
                     cache[piece] = array("I", merge_ranked(piece.encode(), ranks)).tobytes()
-                out.append(b"".join(map(cache.__getitem__, pieces)))
+                out += [b"".join(map(cache.__getitem__, found)) for found in pieces]
             return pa.array(out, pa.binary())
 
         return encoded(text.cast("string"))
