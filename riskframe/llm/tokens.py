@@ -6,8 +6,8 @@ import os
 from array import array
 from functools import lru_cache
 
-CACHED_WORDS = 1_000_000
-MARKS = ".,;:!?"
+CACHED_WORDS = 1_500_000
+MARKS = b".,;:!?"
 
 #: The byte-level alphabet: printable Latin-1 characters stand for themselves, the other
 #: bytes for the characters from 256 on.
@@ -50,7 +50,7 @@ class WordTokenizer:
         out = []
         for i in range(0, len(texts), 1000):
             words = [text.split() if text else [] for text in texts[i:i + 1000]]
-            self._learn({word for split in words for word in split if word not in cache}, tokenizer, cache)
+            self._learn(set().union(*words).difference(cache), tokenizer, cache)
             out += [b"".join(map(cache.__getitem__, split)) for split in words]
         return out
 
@@ -58,18 +58,24 @@ class WordTokenizer:
     def _learn(words: set[bytes], tokenizer, cache: dict[bytes, bytes]) -> None:
         """Latin words, with or without marks behind them, go straight to the BPE model;
         normalizing and splitting would leave them as they are."""
-        model, marks, others = tokenizer.model, {"": b""}, []
+        model, marks, others = tokenizer.model, {b"": b""}, []
         for word in words:
-            text = word.decode()
-            stem = text.rstrip(MARKS)
+            stem = word.rstrip(MARKS)
             letters = stem.lower()
-            if letters.isalpha() and max(letters) < "ɐ":
-                behind = text[len(stem):]
-                if behind not in marks:
-                    marks[behind] = array("I", tokenizer.encode(behind, add_special_tokens=False).ids).tobytes()
-                tokens = model.tokenize(letters.encode().decode("latin-1").translate(ALPHABET))
-                cache[word] = array("I", [token.id for token in tokens]).tobytes() + marks[behind]
-            else:
+            text = letters.decode().lower()
+            if not text.isalpha() or not text.isascii() and max(text) >= "ɐ":
                 others.append(word)
+                continue
+            ids = cache.get(letters)
+            if ids is None:
+                if not text.isascii():
+                    text = text.encode().decode("latin-1").translate(ALPHABET)
+                ids = cache[letters] = array("I", [token.id for token in model.tokenize(text)]).tobytes()
+            if len(stem) < len(word):
+                behind = word[len(stem):]
+                if behind not in marks:
+                    marks[behind] = array("I", tokenizer.encode(behind.decode(), add_special_tokens=False).ids).tobytes()
+                ids += marks[behind]
+            cache[word] = ids
         for word, found in zip(others, tokenizer.encode_batch_fast([w.decode() for w in others], add_special_tokens=False)):
             cache[word] = array("I", found.ids).tobytes()
