@@ -90,7 +90,8 @@ class ByteBpe:
                 out += [b"".join(map(cache.__getitem__, found)) for found in pieces]
             return pa.array(out, pa.binary())
 
-        return encoded(text.cast("string"))
+        # Spark runs a deterministic function again for every use of its result.
+        return encoded.asNondeterministic()(text.cast("string"))
 
     def decode(self, ids: Column) -> Column:
         """The bytes of a text from its ids as ``encode`` gives them; null ids: none."""

@@ -54,24 +54,23 @@ def repeated_words(words: Column, window: int = 3) -> Column:
     return _once(words, lambda w: _once(windows(w), covered))
 
 
-def with_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Add ``measures``, counts over the whole text; a null text counts as an empty one."""
-    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+def measures(text: Column) -> Column:
+    """A struct of counts over the whole text; a null text counts as an empty one."""
+    text = F.coalesce(text.cast("string"), F.lit(""))
     blank = " " * len(SPACES)
     words = F.array_remove(F.split(F.translate(text, SPACES, blank), " "), "")
     lines = F.filter(F.split(text, "\n"), lambda line: F.translate(line, SPACES, "") != "")
-    return docs.withColumn("measures", F.struct(
+    return F.struct(
         _once(words, lambda w: F.struct(F.size(w).alias("all"), repeated_words(w).alias("repeated"))).alias("words"),
         _once(lines, lambda x: F.struct(F.size(x).alias("all"), (F.size(x) - F.size(F.array_distinct(x))).alias("repeated"))).alias("lines"),
         F.length(F.translate(text, SPACES, "")).alias("word_chars"),
         _count(text, SYMBOLS).alias("symbols"),
         _count(text, LOUD).alias("loud"),
-    ))
+    )
 
 
-def _shares() -> dict[str, Column]:
+def _shares(m: Column) -> dict[str, Column]:
     """What each rule compares with its cutoff."""
-    m = F.col("measures")
 
     def share(part: Column, whole: Column) -> Column:
         return part / F.greatest(whole, F.lit(1))
@@ -91,14 +90,18 @@ def binomial_tail(k: int, n: int, rate: float) -> float:
     return min(1.0, math.fsum(map(math.exp, log)))
 
 
+Cutoffs = dict[str, dict[str | None, float]]
+
+
 def certified_cutoffs(measured: DataFrame, labels: DataFrame, id_col: str = "doc_id", stratum_col: str = "lang",
-                      label_col: str = "quality", max_loss: float = 0.05, error: float = 0.05) -> dict[str, dict[str | None, float]]:
+                      label_col: str = "quality", max_loss: float = 0.05, error: float = 0.05) -> Cutoffs:
     """For each rule and stratum the strictest certified cutoff; strata without one are absent.
 
+    ``measured`` holds the ``measures`` of all documents beside their id and stratum.
     ``labels`` marks good documents with 1. Ids that are labelled twice count once, and as
     bad if any of their labels is. Without labels there are no cutoffs.
     """
-    shares = _shares()
+    shares = _shares(F.col("measures"))
     marks = labels.groupBy(F.col(id_col).alias("_id")).agg(F.min(label_col).alias("_good")).where("_good = 1")
     held = measured.select(F.col(id_col).alias("_id"), F.col(stratum_col).alias("stratum"),
                            *[share.alias(rule) for rule, share in shares.items()]).join(marks, "_id")
@@ -115,13 +118,18 @@ def certified_cutoffs(measured: DataFrame, labels: DataFrame, id_col: str = "doc
     return found
 
 
-def with_verdict(measured: DataFrame, cutoffs: dict[str, dict[str | None, float]], stratum_col: str = "lang",
-                 min_words: int = 50, max_repeated: float = 0.5) -> DataFrame:
-    """Add ``base_failed`` (too few words, or too many of them repeated) and ``kept``."""
-    words = F.col("measures")["words"]
+def verdict(m: Column, stratum: Column, cutoffs: Cutoffs, min_words: int = 50, max_repeated: float = 0.5) -> Column:
+    """From a text's measures a struct of ``base_failed`` (too few words, or too many of them
+    repeated) and ``kept``."""
+    words = m["words"]
     base = (words["all"] < min_words) | (words["repeated"] > max_repeated * words["all"])
     rejected = F.lit(False)
-    for rule, share in _shares().items():
-        for stratum, cutoff in cutoffs[rule].items():
-            rejected |= F.col(stratum_col).eqNullSafe(F.lit(stratum)) & (share > cutoff)
-    return measured.withColumn("base_failed", base).withColumn("kept", ~base & ~rejected)
+    for rule, share in _shares(m).items():
+        for name, cutoff in cutoffs[rule].items():
+            rejected |= stratum.eqNullSafe(F.lit(name)) & (share > cutoff)
+    return F.struct(base.alias("base_failed"), (~base & ~rejected).alias("kept"))
+
+
+def accepted(text: Column, stratum: Column, cutoffs: Cutoffs) -> Column:
+    """Whether a text is kept, measured once; for filtering documents where they lie."""
+    return _once(measures(text), lambda m: verdict(m, stratum, cutoffs)["kept"])

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm import byte_bpe, hilbert, packing, quality_rules, secret_scan, simhash
+from riskframe.llm import byte_bpe, cotraining, hilbert, language_id, license_scan, near_vectors, packing, quality_rules, secret_scan, simhash
 from riskframe.sources.tables import load_table
 from riskframe.sources.workspace import shared_root
 
@@ -52,13 +52,14 @@ def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text counts, and whether the certified quality rules keep it."""
     shared_root(spark)
     docs = load_table(spark, data_dir, "documents")
-    measured = quality_rules.with_measures(docs.select("doc_id", "lang", "text")).drop("text").checkpoint()
+    measured = docs.select("doc_id", "lang", quality_rules.measures(F.col("text")).alias("measures")).checkpoint()
     cutoffs = quality_rules.certified_cutoffs(measured, load_table(spark, data_dir, "labels"))
     m = F.col("measures")
     counts = {"n_words": m["words"]["all"], "word_chars": m["word_chars"], "n_symbols": m["symbols"],
               "n_dup_lines": m["lines"]["repeated"], "n_repeat_words": m["words"]["repeated"]}
-    return quality_rules.with_verdict(measured, cutoffs).select(
-        "doc_id", *[count.cast("bigint").alias(name) for name, count in counts.items()], "base_failed", "kept")
+    verdict = quality_rules.verdict(m, F.col("lang"), cutoffs)
+    return measured.select("doc_id", *[count.cast("bigint").alias(name) for name, count in counts.items()],
+                           verdict["base_failed"].alias("base_failed"), verdict["kept"].alias("kept"))
 
 
 def _listed(spans: Column) -> Column:
@@ -80,3 +81,32 @@ def fingerprinted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and the group of near-duplicates it belongs to."""
     groups = simhash.near_duplicates(load_table(spark, data_dir, "documents"), shingle=4, distance=4)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def linked_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's number of near vectors and its group; the first of a group is kept."""
+    found = near_vectors.near_vectors(load_table(spark, data_dir, "embeddings"), threshold=0.95)
+    return found.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def identified_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's predicted language. A third of the documents, by a checksum of the id,
+    is held out from learning, so that the accuracy can be measured on it."""
+    docs = load_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = language_id.learn_languages(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), model.predict(F.col("text")).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def classified_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality by content and by metadata, and whether it is kept."""
+    docs = load_table(spark, data_dir, "documents")
+    model = cotraining.learn_quality(docs, load_table(spark, data_dir, "labels"))
+    return model.score(docs)
+
+
+def scanned_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence notices found in every document."""
+    docs = load_table(spark, data_dir, "documents")
+    return license_scan.find_licenses(docs, license_scan.learn_licenses(docs))

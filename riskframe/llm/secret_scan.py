@@ -113,3 +113,14 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     names = F.array(*map(F.lit, KINDS))
     named = F.transform(spans, lambda s: F.struct(F.get(names, s["kind"]).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
     return parts.join(_complete(with_weak, reach), "row", "left").select(F.col("id").alias(id_col), named.alias("spans"))
+
+
+def masked(text: Column, spans: Column, mask: str = "[secret]") -> Column:
+    """The text with each span, or run of overlapping spans, replaced by ``mask``."""
+    def cover(state: Column, span: Column) -> Column:
+        between = F.concat(state["out"], F.substring(text, state["at"] + 1, span["start"] - state["at"]), F.lit(mask))
+        return F.struct(F.when(span["start"] >= state["at"], between).otherwise(state["out"]).alias("out"),
+                        F.greatest(state["at"], span["end"]).alias("at"))
+
+    begin = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
+    return F.aggregate(spans, begin, cover, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))

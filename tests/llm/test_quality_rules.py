@@ -18,8 +18,16 @@ def plain_measures(text):
             len(re.findall(r"[#*$%&|<>]", text or "")))
 
 
+def measured_rows(docs):
+    return docs.withColumn("measures", rules.measures(F.col("text")))
+
+
+def verdicts(measured, cutoffs):
+    return measured.select("*", rules.verdict(F.col("measures"), F.col("lang"), cutoffs).alias("verdict"))
+
+
 def test_measures_match_a_plain_count(odd_docs):
-    rows = rules.with_measures(odd_docs.drop("measures")).select("text", "measures").collect()
+    rows = measured_rows(odd_docs).select("text", "measures").collect()
     assert len(rows) == odd_docs.count()
     for text, m in rows:
         assert (*m.words, *m.lines, m.word_chars, m.symbols) == plain_measures(text)
@@ -36,26 +44,27 @@ def labelled(spark, good, bad):
     docs = spark.range(good + bad).select(F.col("id").alias("doc_id"), F.lit("en").alias("lang"),
                                           F.concat_ws(" ", words, F.repeat(F.concat(F.lit(" "), symbols), 200)).alias("text"))
     labels = docs.select("doc_id", (F.col("doc_id") < good).cast("int").alias("quality"))
-    return rules.with_measures(docs), labels
+    return measured_rows(docs), labels
 
 
 def test_cutoffs_limit_the_loss_of_good_documents(spark):
     measured, labels = labelled(spark, 3000, 300)
     cutoffs = rules.certified_cutoffs(measured, labels)
     assert cutoffs["symbols"]["en"] < 0.4
-    kept = rules.with_verdict(measured.withColumn("measures", F.col("measures").withField(
-        "words", F.struct(F.lit(100).alias("all"), F.lit(0).alias("repeated")))), cutoffs)
-    lost = kept.join(labels, "doc_id").groupBy("quality").agg(F.avg((~F.col("kept")).cast("int"))).collect()
+    plain = F.struct(F.lit(100).alias("all"), F.lit(0).alias("repeated"))
+    kept = verdicts(measured.withColumn("measures", F.col("measures").withField("words", plain)), cutoffs)
+    lost = kept.join(labels, "doc_id").groupBy("quality").agg(F.avg((~F.col("verdict.kept")).cast("int"))).collect()
     assert {q: share for q, share in lost}[0] == 1.0 and {q: share for q, share in lost}[1] <= 0.05
 
 
 def test_few_or_no_labels_certify_nothing(spark, odd_docs):
     measured, labels = labelled(spark, 30, 5)
     assert not any(rules.certified_cutoffs(measured, labels).values())
-    cutoffs = rules.certified_cutoffs(rules.with_measures(odd_docs), labels.limit(0))
-    judged = rules.with_verdict(rules.with_measures(odd_docs), cutoffs).select("text", "base_failed", "kept").collect()
+    cutoffs = rules.certified_cutoffs(measured_rows(odd_docs), labels.limit(0))
+    accepted = rules.accepted(F.col("text"), F.col("lang"), cutoffs)
+    judged = verdicts(measured_rows(odd_docs), cutoffs).select("text", "verdict.*", accepted.alias("accepted")).collect()
     assert len(judged) == odd_docs.count()
-    for text, failed, kept in judged:
+    for text, failed, kept, accepted in judged:
         n, repeated, *_ = plain_measures(text)
-        assert failed == (n < 50 or 100 * repeated > 50 * n) and kept == (not failed)
-    assert rules.with_verdict(rules.with_measures(odd_docs.limit(0)), cutoffs).count() == 0
+        assert failed == (n < 50 or 100 * repeated > 50 * n) and kept == accepted == (not failed)
+    assert verdicts(measured_rows(odd_docs.limit(0)), cutoffs).count() == 0
