@@ -22,7 +22,7 @@ SPLIT = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-CACHED_PIECES = 1_500_000
+CACHED_PIECES = 500_000
 
 
 def merge_ranked(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
