@@ -148,7 +148,9 @@ def weekly_tier_shares(scored: DataFrame, time_col: str = "submitted_ts", by=("c
     a partial aggregate in every task; the shares are a window over the aggregated rows.
     """
     by = list(by)
-    week = F.date_trunc("week", F.col(time_col)).alias("week_start")
+    monday, length = 4 * 86_400, 7 * 86_400  # in seconds since 1970, whatever the session's time zone
+    weeks = F.floor((F.unix_seconds(time_col) - monday) / length)
+    week = F.timestamp_seconds(weeks * length + monday).alias("week_start")
     counted = scored.where(F.col("is_valid") & F.col("tier").isNotNull()).groupBy(week, *by, "tier").agg(
         F.count(F.lit(1)).alias("forms"))
     total = F.sum("forms").over(Window.partitionBy("week_start", *by))

@@ -25,9 +25,11 @@ def latest_response(df: DataFrame) -> DataFrame:
 
     Lines tied on both are expected to be copies; should they differ, the answers
     (descending, missing last) decide, so the kept line never depends on the order in
-    which lines were merged.
+    which lines were merged. Only columns that ``df`` has are compared, so select the needed
+    ones first.
     """
-    return latest_per_key(df, "response_id", ["loaded_ts", "source_file", "interview_ts", *spec.SURVEY_COLUMNS])
+    order = ["loaded_ts", "source_file", "interview_ts", *spec.SURVEY_COLUMNS]
+    return latest_per_key(df, "response_id", [c for c in order if c in df.columns])
 
 
 def current_form(df: DataFrame) -> DataFrame:

@@ -83,10 +83,12 @@ def weighted_metrics(df: DataFrame, by=BY, label="label", prediction="prediction
 
 
 def score_counts(df: DataFrame, by=BY, label="label", score="probability") -> DataFrame:
-    """Positives and negatives per (group, distinct score); NULL scores are left out."""
-    y = F.col(label)
-    return df.where(F.col(score).isNotNull() & ~F.isnan(score)).groupBy(*by, score).agg(
-        F.count_if(y == 1).alias("_pos"), F.count_if(y == 0).alias("_neg"),
+    """Positives and negatives per (group, distinct score). NULL and NaN scores count for
+    neither; they share one row, so that a group without any score keeps its place."""
+    y, p = F.col(label), F.nanvl(F.col(score).cast("double"), F.lit(None).cast("double"))
+    return df.withColumn(score, p).groupBy(*by, score).agg(
+        F.count_if((y == 1) & F.col(score).isNotNull()).alias("_pos"),
+        F.count_if((y == 0) & F.col(score).isNotNull()).alias("_neg"),
     )
 
 
@@ -98,7 +100,11 @@ def roc_auc(df: DataFrame, by=BY, label="label", score="probability") -> DataFra
     """
     by = list(by)
     counts = score_counts(df, by, label, score)
-    ranked = running_total(counts, by, [score], "_neg", "_neg_below")
+    return _auc(running_total(counts, by, [score], "_neg", "_neg_below"), by)
+
+
+def _auc(ranked: DataFrame, by) -> DataFrame:
+    """AUC from positives and negatives per threshold and the negatives below it."""
     pairs = F.col("_pos").cast("double") * (F.col("_neg_below") + F.col("_neg") / 2.0)
     out = ranked.groupBy(*by).agg(
         F.sum("_pos").cast("bigint").alias("positives"),
@@ -112,30 +118,22 @@ def roc_auc(df: DataFrame, by=BY, label="label", score="probability") -> DataFra
 def roc_auc_binned(df: DataFrame, by=BY, label="label", score="probability", bins: int = 1000) -> DataFrame:
     """AUC per group from a ROC curve through at most ``bins`` thresholds.
 
-    Thresholds are approximate quantiles of each group's scores; rows between two
-    thresholds are treated as tied, so the error is bounded by the pairs inside one bin.
-    Only the small (group, bin) table is ever ordered.
+    One aggregation counts rows in 65,536 equal steps of the score, which lies between 0 and
+    1. These counts, a small table, are then merged into bins that hold about equally many
+    rows. Rows of one bin are treated as tied, so the error is bounded by the pairs inside it.
     """
-    by = list(by)
-    clean = df.where(F.col(score).isNotNull() & ~F.isnan(score))
-    probs = [i / bins for i in range(1, bins)]
-    edges = clean.groupBy(*by).agg(F.percentile_approx(score, probs, 20 * bins).alias("_edges"))
-    edges = edges.select(*by, F.array_distinct("_edges").alias("_edges"))
-    binned = clean.join(F.broadcast(edges), by, "left").withColumn(
-        "_bin", F.size(F.filter("_edges", lambda e: e < F.col(score)))
-    )
-    counts = binned.groupBy(*by, "_bin").agg(
-        F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) == 0).alias("_neg"),
+    by, y, p = list(by), F.col(label), F.nanvl(F.col(score).cast("double"), F.lit(None).cast("double"))
+    steps = df.withColumn("_step", F.floor(p * 65_536)).groupBy(*by, "_step").agg(
+        F.count_if((y == 1) & F.col("_step").isNotNull()).alias("_pos"),
+        F.count_if((y == 0) & F.col("_step").isNotNull()).alias("_neg"),
     )
-    ranked = running_total(counts, by, ["_bin"], "_neg", "_neg_below", bucket_col="_bin")
-    pairs = F.col("_pos").cast("double") * (F.col("_neg_below") + F.col("_neg") / 2.0)
-    out = ranked.groupBy(*by).agg(
-        F.sum("_pos").cast("bigint").alias("positives"),
-        F.sum("_neg").cast("bigint").alias("negatives"),
-        F.sum(pairs).alias("_pairs"),
-    )
-    total = F.col("positives").cast("double") * F.col("negatives").cast("double")
-    return out.select(*by, "positives", "negatives", F.try_divide(F.col("_pairs"), F.when(total > 0, total)).alias("auc"))
+    group, rows = Window.partitionBy(*by), F.col("_pos") + F.col("_neg")
+    upto = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    position = (F.sum(rows).over(upto.orderBy("_step")) - 1) * (bins - 1) / F.greatest(F.sum(rows).over(group), F.lit(1))
+    binned = steps.withColumn("_bin", F.floor(position)).groupBy(*by, "_bin").agg(
+        F.sum("_pos").alias("_pos"), F.sum("_neg").alias("_neg"))
+    below = F.sum("_neg").over(upto.orderBy("_bin")) - F.col("_neg")
+    return _auc(binned.withColumn("_neg_below", below), by)
 
 
 def evaluate(df: DataFrame, by=BY, label="label", prediction="prediction", score="probability") -> DataFrame:
@@ -223,21 +221,29 @@ def lift_table(df: DataFrame, by=BY, key="response_id", label="label", score="pr
     """Gains table: rows ranked by descending score, cut into ``tiles`` equal tiles per
     group, with positives, captured share of all positives and lift per tile.
 
-    Ties in score are broken by ``key`` so every row has one exact position. Positions come
-    from ``running_total`` (sketch buckets, then local running sums), so a group is never
-    sorted in one task; the per-tile table is tiny and takes the cumulative windows.
+    Ties in score are broken by ``key`` so every row has one exact position. Rows are counted
+    per score first; where all rows of a score fall into one tile, the counts are enough.
+    Only rows of the few scores that lie across a tile's edge are ranked one by one.
     Rows with a null or NaN score are left out.
     """
     by = list(by)
     p = F.col(score)
-    rows = df.where(p.isNotNull() & ~F.isnan(p)).select(
-        *by, key, label, score, (-p).alias("_neg"), F.lit(1).alias("_one"))
-    ranked = running_total(rows, by, ["_neg", key], "_one", "_position")
-    sizes = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
-    tile = (F.floor(F.col("_position") * tiles / F.col("_n")) + 1).cast("int")
-    per_tile = ranked.join(sizes, by).groupBy(*by, tile.alias("tile")).agg(
-        F.count(F.lit(1)).alias("respondents"),
-        F.count_if(F.col(label) == 1).alias("positives"),
+    rows = df.where(p.isNotNull() & ~F.isnan(p)).select(*by, key, label, score, (-p).alias("_neg"), F.lit(1).alias("_one"))
+    counts = rows.groupBy(*by, score, "_neg").agg(F.count("*").alias("_rows"), F.count_if(F.col(label) == 1).alias("_pos"))
+    counts = running_total(counts, by, ["_neg"], "_rows", "_before", total_col="_n")
+
+    def tile_of(position):
+        return (F.floor(position * tiles / F.col("_n")) + 1).cast("int")
+
+    counts = counts.withColumns({"tile": tile_of(F.col("_before")), "_last": tile_of(F.col("_before") + F.col("_rows") - 1)})
+    split = counts.where("tile != _last").select(*by, "_neg", "_before", "_n")
+    ranked = running_total(rows.join(split, [*by, "_neg"]), [*by, "_neg"], [key], "_one", "_within")
+    whole = counts.where("tile = _last").select(*by, "tile", "_rows", "_pos", score)
+    single = ranked.select(*by, tile_of(F.col("_before") + F.col("_within")).alias("tile"), F.col("_one").cast("bigint").alias("_rows"),
+                           (F.coalesce(F.col(label) == 1, F.lit(False))).cast("bigint").alias("_pos"), score)
+    per_tile = whole.unionByName(single).groupBy(*by, "tile").agg(
+        F.sum("_rows").alias("respondents"),
+        F.sum("_pos").alias("positives"),
         F.min(score).alias("min_probability"),
         F.max(score).alias("max_probability"),
     )

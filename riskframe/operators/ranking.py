@@ -20,24 +20,19 @@ def sketch_buckets(df: DataFrame, group_cols, order_col: str, buckets: int = DEF
                    out_col: str = "_bucket") -> DataFrame:
     """Add a bucket number 0..buckets-1 that is non-decreasing in ``order_col`` per group.
 
-    Boundaries are approximate quantiles of the distinct order values, one small row per
-    group, so each bucket receives a similar number of distinct values.
+    Boundaries are approximate quantiles of the order values of all groups together. One set
+    of boundaries needs no join, so no row is ever sent to another task by its group alone.
     """
     probs = [i / buckets for i in range(1, buckets)]
-    bounds = df.groupBy(*group_cols).agg(
-        F.percentile_approx(order_col, probs, 10 * buckets).alias("_bounds")
-    )
-    if not group_cols:
-        edges = bounds.select("_bounds").scalar()
-        return df.withColumn(out_col, F.size(F.filter(edges, lambda b: b < F.col(order_col))))
-    joined = df.join(bounds, list(group_cols), "left")
-    bucket = F.size(F.filter("_bounds", lambda b: b < F.col(order_col)))
-    return joined.withColumn(out_col, bucket).drop("_bounds")
+    edges = df.agg(F.percentile_approx(order_col, probs, 10 * buckets)).scalar()
+    bucket = F.greatest(F.lit(0), F.size(F.filter("_edges", lambda b: b < F.col(order_col))))
+    return df.withColumn("_edges", edges).withColumn(out_col, bucket).drop("_edges")
 
 
 def running_total(df: DataFrame, group_cols, order_cols, weight_col: str, out_col: str,
-                  bucket_col: str | None = None, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Add ``out_col``: the sum of ``weight_col`` over earlier rows of the same group.
+                  bucket_col: str | None = None, buckets: int = DEFAULT_BUCKETS, total_col: str | None = None) -> DataFrame:
+    """Add ``out_col``: the sum of ``weight_col`` over earlier rows of the same group, and
+    ``total_col``, if named: its sum over the whole group.
 
     Rows are ordered by ``order_cols``; rows are expected to be distinct in
     ``group_cols + order_cols`` (aggregate first). ``bucket_col`` must be non-decreasing
@@ -55,6 +50,7 @@ def running_total(df: DataFrame, group_cols, order_cols, weight_col: str, out_co
     offsets = totals.select(
         *group_cols, bucket_col,
         F.coalesce(F.sum("_bucket_total").over(before), F.lit(0)).alias("_offset"),
+        *([F.sum("_bucket_total").over(Window.partitionBy(*group_cols)).alias(total_col)] if total_col else []),
     )
     local = Window.partitionBy(*group_cols, bucket_col).orderBy(*order_cols).rowsBetween(
         Window.unboundedPreceding, -1

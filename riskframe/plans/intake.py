@@ -12,7 +12,7 @@ from riskframe.operators import intake
 from riskframe.sources import survey as schemas
 from riskframe.sources.models import load_model
 from riskframe.sources.tables import load_table
-from riskframe.sources.workspace import work_dir
+from riskframe.sources.workspace import run_dir
 
 
 def intake_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def score_intake_batch(spark, data_dir):
     from riskframe.plans.training import best_model_path
 
     return score_forms(spark, data_dir, best_model_path(spark, data_dir),
-                       work_dir(spark, data_dir, "scoring", "intake_scored"))
+                       run_dir(spark, data_dir, "scoring"))
 
 
 def score_drift(spark, data_dir):

@@ -99,7 +99,8 @@ def auc_by_site(spark, data_dir):
     """
     from riskframe.plans.survey import survey_table
 
-    sites = latest_response(survey_table(spark, data_dir)).select("response_id", "site_code")
+    lines = survey_table(spark, data_dir).select("response_id", "site_code", "loaded_ts", "source_file")
+    sites = latest_response(lines).select("response_id", "site_code")
     rows = scores_table(spark, data_dir).where((F.col("split") == "test") & F.col("probability").isNotNull())
     joined = rows.join(sites, "response_id", "inner")
     return metrics.roc_auc(joined, by=["model_name", "site_code"])

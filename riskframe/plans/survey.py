@@ -15,7 +15,7 @@ from riskframe.operators import clean, profiling
 from riskframe.sources import survey as schemas
 from riskframe.sources.csv import read_csv, write_csv
 from riskframe.sources.tables import load_table
-from riskframe.sources.workspace import work_dir
+from riskframe.sources.workspace import run_dir
 
 
 def survey_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,7 +204,8 @@ def region_positive_rates(spark, data_dir):
     """Prevalence per region over each respondent's latest line."""
     from riskframe.operators.latest import latest_response
 
-    latest = latest_response(survey_table(spark, data_dir)).select("response_id", "site_code", spec.LABEL)
+    lines = survey_table(spark, data_dir).select("response_id", "site_code", "loaded_ts", "source_file", spec.LABEL)
+    latest = latest_response(lines)
     sites = sites_table(spark, data_dir).select("site_code", "region")
     # The site list is a fixed reference table of a few dozen rows.
     joined = latest.join(F.broadcast(sites), "site_code", "left").withColumn(
@@ -237,15 +238,14 @@ def export_prepared(survey: DataFrame, out_path: str, report_path: str | None =
 
 def prepare_export(spark, data_dir):
     """Clean the raw answers and write the training CSV into the work folder."""
-    out = work_dir(spark, data_dir, "export", "survey_clean")
-    report = work_dir(spark, data_dir, "export", "cleaning_report")
-    return export_prepared(survey_table(spark, data_dir), out, report)
+    out = run_dir(spark, data_dir, "export")
+    return export_prepared(survey_table(spark, data_dir), f"{out}/survey_clean", f"{out}/cleaning_report")
 
 
 def clean_csv_round_trip(spark, data_dir):
-    """Write the prepared rows as one CSV file with a header and read them back."""
-    out = work_dir(spark, data_dir, "export", "survey_clean_single")
-    write_csv(prepared_survey(spark, data_dir), out, single_file=True)
+    """Write the prepared rows as a CSV folder with headers and read them back."""
+    out = run_dir(spark, data_dir, "export")
+    write_csv(prepared_survey(spark, data_dir), out)
     return read_csv(spark, out, schema=schemas.PREPARED_SCHEMA)
 
 

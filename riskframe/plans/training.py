@@ -19,7 +19,7 @@ from riskframe import spec
 from riskframe.operators import encode, metrics, models, split
 from riskframe.plans.survey import prepared_survey
 from riskframe.sources.models import load_model, model_folder_name, save_model
-from riskframe.sources.workspace import exists, shared_root, work_dir
+from riskframe.sources.workspace import exists, run_dir, shared_root, work_dir
 
 KEEP = spec.SURVEY_COLUMNS
 
@@ -174,22 +174,22 @@ def train_select_save(spark: SparkSession, data_dir: str, sets_kind: str = "rand
     """
     root = work_dir(spark, data_dir, "models")
     sets = persist_sets(_sets_with_inputs(spark, data_dir, sets_kind),
-                        work_dir(spark, data_dir, "training", f"sets_{sets_kind}"))
+                        run_dir(spark, data_dir, "training"))
     fitted, scored = fit_and_score_all(sets, "default")
+    scored = persist_sets(scored, run_dir(spark, data_dir, "training"))
     ev = metrics.evaluate(scored, by=["model", "model_order", "split"])
     table = ev.select(
         "model", "model_order", "split", F.col("n").alias("rows"), "auc", "accuracy",
         F.col("weighted_precision").alias("precision"), F.col("weighted_recall").alias("recall"),
         F.col("weighted_f1").alias("f1"),
     )
-    measured = os.path.join(root, "metrics")
-    table.write.mode("overwrite").parquet(measured)
-    table = spark.read.parquet(measured)
+    table = persist_sets(table, run_dir(spark, data_dir, "training"))
     chosen = metrics.best_model(table, split=choose_on, model="model").first()["model"]
     save_model(fitted[chosen], root, chosen)
     path = os.path.join(root, "selection")
-    table.withColumn("chosen", F.col("model") == F.lit(chosen)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    table = table.withColumn("chosen", F.col("model") == F.lit(chosen))
+    table.write.mode("overwrite").parquet(path)
+    return table
 
 
 def _sets_with_inputs(spark, data_dir, sets_kind: str) -> DataFrame:
@@ -205,8 +205,9 @@ def train_alternate(spark: SparkSession, data_dir: str) -> DataFrame:
     model is saved whatever the scores."""
     root = work_dir(spark, data_dir, "models_alternate")
     sets = persist_sets(_sets_with_inputs(spark, data_dir, "stratified"),
-                        work_dir(spark, data_dir, "training", "sets_stratified"))
+                        run_dir(spark, data_dir, "training"))
     fitted, scored = fit_and_score_all(sets, "alternate")
+    scored = persist_sets(scored, run_dir(spark, data_dir, "training"))
     save_model(fitted[models.BOOSTED], root, models.BOOSTED)
     ev = metrics.evaluate(scored.where(F.col("split") == "test"), by=["model", "model_order"])
     return ev.orderBy("model_order").select(
@@ -227,11 +228,10 @@ def best_model_path(spark: SparkSession, data_dir: str) -> str:
 
 
 def saved_best_model(spark, data_dir):
-    """The chosen model's name, order, test AUC and folder."""
-    path = best_model_path(spark, data_dir)
-    root = work_dir(spark, data_dir, "models")
-    sel = spark.read.parquet(os.path.join(root, "selection")).where("chosen AND split = 'test'")
-    return sel.select("model", "model_order", "auc", F.lit(path).alias("path"))
+    """Fit, choose and save, replacing an older model; the chosen model's name, order, test
+    AUC and folder."""
+    chosen = train_select_save(spark, data_dir).where("chosen AND split = 'test'")
+    return chosen.select("model", "model_order", "auc", F.lit(best_model_path(spark, data_dir)).alias("path"))
 
 
 def predicted_classes(spark, data_dir):

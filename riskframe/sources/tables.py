@@ -6,6 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskframe.sources.workspace import is_folder
+
 
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
@@ -20,12 +22,16 @@ def load_table(spark: SparkSession, data_dir: str, name: str, schema=None) -> Da
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, schema, max_files=None) -> DataFrame:
-    """Read a table folder as a stream of files named like the table.
+    """Read one raw table as a stream.
 
-    New files landing in ``data_dir`` under the table's name are picked up as they arrive;
-    the stream remembers which files it has read in its checkpoint.
+    A table stored as a folder is streamed part by part, and new parts are picked up as they
+    land. Spark streams folders only, so a table stored as a single file is read from its
+    parent folder by its exact name. The stream's checkpoint remembers which files it has read.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(data_dir)
+    path = table_path(data_dir, name)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)

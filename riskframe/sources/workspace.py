@@ -11,6 +11,7 @@ import hashlib
 import os
 import re
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +24,8 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
+        if sc.getCheckpointDir() is None:  # the setting was made on a running session
+            sc.setCheckpointDir(root)
         return root
     if not sc.master.startswith("local"):
         raise RuntimeError(
@@ -49,9 +52,23 @@ def work_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
     return os.path.join(shared_root(spark), "riskframe", __version__, tag, *parts)
 
 
+def run_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """A new folder below ``work_dir`` for one run, so that no run replaces what an earlier
+    one returned."""
+    return work_dir(spark, data_dir, *parts, uuid.uuid4().hex)
+
+
+def _located(spark: SparkSession, path: str):
+    """The file system (local, HDFS or object store) that holds a path, and the path on it."""
+    located = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), located
+
+
 def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists on the cluster file system (local, HDFS or object store)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    system, located = _located(spark, path)
+    return system.exists(located)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    system, located = _located(spark, path)
+    return system.exists(located) and system.getFileStatus(located).isDirectory()

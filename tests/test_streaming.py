@@ -3,6 +3,7 @@ same rows as the batch jobs, whatever order the files arrive in."""
 
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from riskframe.operators.clean import prepare
@@ -19,10 +20,11 @@ from tests.frames import normalise, spark_rows
 def land_in_parts(source: str, table: str, folder: str, parts: int, order_by: str, which=None):
     """Write a table into ``folder`` as ``parts`` files cut along ``order_by``; only the
     parts numbered in ``which`` (all by default)."""
+    os.makedirs(os.path.join(folder, f"{table}.parquet"), exist_ok=True)
     data = pq.read_table(os.path.join(source, f"{table}.parquet")).sort_by(order_by)
     size = -(-data.num_rows // parts)
     for i in range(parts) if which is None else which:
-        pq.write_table(data.slice(i * size, size), os.path.join(folder, f"{table}_{i:03d}.parquet"))
+        pq.write_table(data.slice(i * size, size), os.path.join(folder, f"{table}.parquet", f"part-{i:03d}.parquet"))
 
 
 def same_rows(a, b):
@@ -44,16 +46,34 @@ def test_respondent_merge_resumes_and_is_order_free(spark, odd_dir, scratch):
     assert got.count() == got.select("response_id").distinct().count()
 
 
+def test_single_file_and_folder_give_the_same_rows_and_neighbours_are_ignored(spark, small_dir, scratch):
+    data = pq.read_table(os.path.join(small_dir, "survey_responses.parquet"))
+    single = os.path.join(scratch, "single")
+    os.makedirs(single)
+    pq.write_table(data, os.path.join(single, "survey_responses.parquet"))
+    parts = os.path.join(scratch, "parts")
+    land_in_parts(small_dir, "survey_responses", parts, 3, "loaded_ts")
+    want = latest_response(survey_table(spark, small_dir))
+    for folder in (single, parts):
+        pq.write_table(data.slice(0, 50).set_column(0, "response_id", pa.array(range(-50, 0))),
+                       os.path.join(folder, "survey_responses_old.parquet"))
+        run_until_caught_up(upserts.merge_survey_lines(spark, folder, f"{folder}-table", f"{folder}-ckpt"))
+        got = upserts.respondent_table(spark, f"{folder}-table")
+        assert got.count() == want.count() > 0
+        assert same_rows(got, want)
+
+
 def test_clean_stream_appends_each_combination_once_across_restarts(spark, small_dir, scratch):
     landing = os.path.join(scratch, "landing")
-    os.makedirs(landing)
+    parts = os.path.join(landing, "survey_responses.parquet")
+    os.makedirs(parts)
     data = pq.read_table(os.path.join(small_dir, "survey_responses.parquet")).sort_by("loaded_ts")
     half = data.num_rows // 2
-    pq.write_table(data.slice(0, half), os.path.join(landing, "survey_responses_a.parquet"))
+    pq.write_table(data.slice(0, half), os.path.join(parts, "a.parquet"))
     sink, ckpt = os.path.join(scratch, "sink"), os.path.join(scratch, "ckpt")
     run_until_caught_up(survey_clean.append_clean_lines(spark, landing, sink, ckpt))
     # Later file repeats every line of the first one as well as the new lines.
-    pq.write_table(data, os.path.join(landing, "survey_responses_b.parquet"))
+    pq.write_table(data, os.path.join(parts, "b.parquet"))
     run_until_caught_up(survey_clean.append_clean_lines(spark, landing, sink, ckpt))
     got = survey_clean.read_clean_lines(spark, sink)
     want = prepare(survey_table(spark, small_dir)).drop("BMI_capped")
