@@ -66,7 +66,9 @@ def _loaded(definition: bytes, pattern: str):
 class ByteBpe:
     """A ranked vocabulary file (``base64 rank`` lines) as column functions.
 
-    The file is read once where the job is planned and travels with the job.
+    The file is read once where the job is planned and travels with the job. Ids are kept as
+    little-endian unsigned 32-bit integers in one binary. A null or empty text has no ids,
+    and null ids stand for an empty text.
     """
 
     def __init__(self, path: str, pattern: str = SPLIT) -> None:
@@ -74,32 +76,47 @@ class ByteBpe:
             self.definition = file.read()
         self.pattern = pattern
 
+    def _encoded(self, texts: list[str | None]) -> list[bytes]:
+        ranks, _, split, cache = _loaded(self.definition, self.pattern)
+        out = []
+        for i in range(0, len(texts), 500):
+            if len(cache) > CACHED_PIECES:
+                cache.clear()
+            pieces = [split.findall(text) if text else [] for text in texts[i:i + 500]]
+            for piece in set().union(*pieces).difference(cache):
+                cache[piece] = array("I", merge_ranked(piece.encode(), ranks)).tobytes()
+            out += [b"".join(map(cache.__getitem__, found)) for found in pieces]
+        return out
+
+    def _decoded(self, rows: list[bytes | None]) -> list[bytes]:
+        tokens = _loaded(self.definition, self.pattern)[1]
+        return [b"".join(map(tokens.__getitem__, array("I", row or b""))) for row in rows]
+
     def encode(self, text: Column) -> Column:
-        """Ids as little-endian unsigned 32-bit integers in one binary; null or empty text: none."""
+        """The ids of each text."""
 
         @F.arrow_udf("binary")
         def encoded(texts: pa.Array) -> pa.Array:
-            ranks, _, split, cache = _loaded(self.definition, self.pattern)
-            out = []
-            for i in range(0, len(texts), 500):
-                if len(cache) > CACHED_PIECES:
-                    cache.clear()
-                pieces = [split.findall(text) if text else [] for text in texts[i:i + 500].to_pylist()]
-                for piece in set().union(*pieces).difference(cache):
-                    cache[piece] = array("I", merge_ranked(piece.encode(), ranks)).tobytes()
-                out += [b"".join(map(cache.__getitem__, found)) for found in pieces]
-            return pa.array(out, pa.binary())
+            return pa.array(self._encoded(texts.to_pylist()), pa.binary())
 
-        # Spark runs a deterministic function again for every use of its result.
-        return encoded.asNondeterministic()(text.cast("string"))
+        return encoded(text.cast("string"))
 
     def decode(self, ids: Column) -> Column:
-        """The bytes of a text from its ids as ``encode`` gives them; null ids: none."""
+        """The UTF-8 bytes of each text from its ids."""
 
         @F.arrow_udf("binary")
         def decoded(rows: pa.Array) -> pa.Array:
-            tokens = _loaded(self.definition, self.pattern)[1]
-            return pa.array([b"".join(map(tokens.__getitem__, array("I", row or b""))) for row in rows.to_pylist()],
-                            pa.binary())
+            return pa.array(self._decoded(rows.to_pylist()), pa.binary())
 
         return decoded(ids)
+
+    def round_trip(self, text: Column) -> Column:
+        """A struct of ``ids`` and of the bytes ``decoded`` from them, in one pass by one worker."""
+
+        @F.arrow_udf("ids binary, decoded binary")
+        def both(texts: pa.Array) -> pa.Array:
+            ids = self._encoded(texts.to_pylist())
+            return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(self._decoded(ids), pa.binary())], ["ids", "decoded"])
+
+        # Spark runs a deterministic function again for every use of its result.
+        return both.asNondeterministic()(text.cast("string"))

@@ -30,10 +30,10 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text encoded by byte-level BPE and decoded again."""
     bpe = byte_bpe.ByteBpe(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    docs = load_table(spark, data_dir, "documents").select("doc_id", bpe.encode(F.col("text")).alias("ids"))
+    docs = load_table(spark, data_dir, "documents").select("doc_id", bpe.round_trip(F.col("text")).alias("both"))
     return docs.select(
-        "doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"), F.sha2(bpe.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        "doc_id", (F.octet_length("both.ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("both.ids", 256).alias("ids_sha256"), F.sha2("both.decoded", 256).alias("decoded_sha256"),
     )
 
 
