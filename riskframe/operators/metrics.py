@@ -259,3 +259,62 @@ def lift_table(df: DataFrame, by=BY, key="response_id", label="label", score="pr
         F.try_divide(F.col("positives") / F.col("respondents"), base_rate).alias("lift"),
         F.try_divide(cum_pos / cum_n, base_rate).alias("cumulative_lift"),
     )
+
+
+def _f1(hits, flagged, positives):
+    """F1 of class 1 from true positives, rows called positive and rows that are."""
+    return F.coalesce(F.try_divide(2.0 * hits, flagged + positives), F.lit(0.0))
+
+
+def choose_thresholds(scores: DataFrame, choose_on: str = "val", show_on: str = "test") -> DataFrame:
+    """Per model the threshold with the best F1 of class 1 on one data set (ties to the
+    greatest), and what it gives on another next to the default of one half.
+
+    A row is called positive if its probability reaches the threshold. Rows are counted per
+    score first; the best thresholds, one per model, reach the other rows as a single map.
+    """
+    p = F.col("probability")
+    rows = scores.where(p.isNotNull() & ~F.isnan(p))
+    counts = rows.where(F.col("split") == choose_on).groupBy("model_name", "probability", (-p).alias("_down")).agg(
+        F.count("*").alias("_rows"), F.count_if(F.col("label") == 1).alias("_pos"))
+    counts = running_total(counts, ["model_name"], ["_down"], "_pos", "_pos_above", total_col="_positives")
+    counts = running_total(counts, ["model_name"], ["_down"], "_rows", "_rows_above")
+    f1 = _f1(F.col("_pos_above") + F.col("_pos"), F.col("_rows_above") + F.col("_rows"), F.col("_positives"))
+    best = counts.groupBy("model_name").agg(F.max(F.struct(f1.alias("f1"), p.alias("threshold"))).alias("best"))
+    chosen = best.agg(F.map_from_entries(F.collect_list(F.struct("model_name", "best")))).scalar()
+
+    called, default, sick = p >= F.col("_best.threshold"), p > 0.5, F.col("label") == 1
+    shown = scores.select("model_name", "split", "label", "probability").withColumn("_chosen", chosen)
+    shown = shown.withColumn("_best", F.try_element_at("_chosen", F.col("model_name"))).groupBy("model_name").agg(
+        F.first("_best").alias("_best"),
+        *[F.count_if((F.col("split") == show_on) & p.isNotNull() & ~F.isnan(p) & condition).alias(name) for name, condition in {
+            "_n": F.lit(True), "_positives": sick, "_called": called, "_hits": called & sick,
+            "_default": default, "_default_hits": default & sick}.items()])
+    known = F.col("_best").isNotNull() & (F.col("_n") > 0)
+
+    def share(whole):
+        return F.when(known, F.coalesce(F.try_divide(F.col("_hits").cast("double"), F.col(whole)), F.lit(0.0)))
+
+    return shown.select(
+        "model_name", F.col("_best.threshold").alias("threshold"), F.col("_best.f1").alias("val_f1"),
+        share("_called").alias("test_precision"), share("_positives").alias("test_recall"),
+        F.when(known, _f1(F.col("_hits"), F.col("_called"), F.col("_positives"))).alias("test_f1"),
+        F.when(F.col("_n") > 0, _f1(F.col("_default_hits"), F.col("_default"), F.col("_positives"))).alias("default_test_f1"),
+    )
+
+
+def error_rates_by_group(rows: DataFrame, groups=("sex", "age_band"), by=("model_name",)) -> DataFrame:
+    """Missed positives and false alarms per ``by`` and group, with totals named ``all``.
+
+    Rows are counted once per combination of groups; totals are added up from those counts.
+    """
+    counted = {"rows": F.lit(True), "positives": F.col("label") == 1, "flagged": F.col("prediction") == 1,
+               "_missed": (F.col("label") == 1) & (F.col("prediction") == 0), "_negatives": F.col("label") == 0,
+               "_false": (F.col("label") == 0) & (F.col("prediction") == 1)}
+    counts = rows.groupBy(*by, *groups).agg(*[F.count_if(condition).alias(name) for name, condition in counted.items()])
+    for group in groups:
+        counts = counts.withColumn(group, F.explode(F.array(F.col(group), F.lit("all"))))
+    counts = counts.groupBy(*by, *groups).agg(*[F.sum(name).alias(name) for name in counted])
+    return counts.select(*by, *groups, "rows", "positives", "flagged",
+                         F.try_divide("_missed", "positives").alias("miss_rate"),
+                         F.try_divide("_false", "_negatives").alias("false_alarm_rate"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions import intake as rules
 from riskframe.operators import intake
+from riskframe.operators.latest import current_form
 from riskframe.sources import survey as schemas
 from riskframe.sources.models import load_model
 from riskframe.sources.tables import load_table
@@ -65,6 +66,30 @@ def score_intake_batch(spark, data_dir):
                        run_dir(spark, data_dir, "scoring"))
 
 
+#: What a person is told to do, by verdict.
+ADVICE = {
+    "High Risk": "Please consult with a healthcare professional for a comprehensive cardiac evaluation.",
+    "Low Risk": "Continue maintaining a healthy lifestyle to keep your heart healthy!",
+}
+
+
+def result_pages(spark, data_dir):
+    """Each person's result page: the current form's validity and health summary, and for
+    valid forms the risk, verdict, advice and tier. Written as a table of its own."""
+    from riskframe.plans.training import best_model_path
+
+    forms = current_form(intake_table(spark, data_dir))
+    scored = intake.assess(load_model(best_model_path(spark, data_dir)), forms)
+    advice = F.when(F.col("verdict") == "High Risk", ADVICE["High Risk"]).when(F.col("verdict") == "Low Risk", ADVICE["Low Risk"])
+    risk = F.when(F.col("probability").isNotNull(), F.format_string("%.1f%%", F.col("probability") * 100))
+    pages = scored.join(intake.health_summary(forms), intake.KEY).select(
+        *intake.KEY, "is_valid", "invalid_fields", "stress_index", "disease_count", "lifestyle_score", "bmi_status",
+        "probability", risk.alias("risk_text"), "verdict", advice.alias("advice"), "tier")
+    out = run_dir(spark, data_dir, "result_pages")
+    pages.write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def score_drift(spark, data_dir):
     """Per week of submission and channel, the share of valid scored forms in each risk
     tier, to watch the scored population drift away from the training survey.

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions import intake as rules
+from riskframe.functions.features import age_band
 from riskframe.operators import metrics
 from riskframe.operators.latest import latest_response
 from riskframe.sources import survey as schemas
@@ -123,3 +124,19 @@ def lift_by_decile(spark, data_dir):
     by logged probability, the gains table behind a screening cut-off."""
     rows = scores_table(spark, data_dir).where(F.col("split") == "test")
     return metrics.lift_table(rows)
+
+
+def threshold_choice(spark, data_dir):
+    """Each model's best decision threshold on validation scores, and its gain on the test set."""
+    return metrics.choose_thresholds(scores_table(spark, data_dir))
+
+
+def subgroup_errors(spark, data_dir):
+    """Test-set errors of each model by sex and age band of the respondent's latest line."""
+    from riskframe.plans.survey import survey_table
+
+    lines = survey_table(spark, data_dir).select("response_id", "loaded_ts", "source_file", "Sex", "Age")
+    sex = F.when(F.col("Sex") == 0, "Female").when(F.col("Sex") == 1, "Male")
+    people = latest_response(lines).select("response_id", sex.alias("sex"), age_band("Age").alias("age_band"))
+    rows = scores_table(spark, data_dir).where(F.col("split") == "test").join(people, "response_id", "left")
+    return metrics.error_rates_by_group(rows.fillna("unknown", ["sex", "age_band"]))

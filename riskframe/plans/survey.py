@@ -182,6 +182,15 @@ def capped_bmi_rows(spark, data_dir):
     return clean.winsorize(_distinct_complete(spark, data_dir), "BMI")
 
 
+def capped_bmi_summary(spark, data_dir):
+    """Count, mean, spread and extremes of BMI before and after capping."""
+    measures = {"count": F.count, "mean": F.avg, "stddev": F.stddev_samp, "min": F.min, "max": F.max}
+    names = ("BMI", "BMI_capped")
+    summary = capped_bmi_rows(spark, data_dir).agg(*[
+        F.struct(F.lit(c).alias("column_name"), *[f(c).alias(name) for name, f in measures.items()]).alias(c) for c in names])
+    return summary.select(F.inline(F.array(*names)))
+
+
 def model_inputs(spark, data_dir):
     """The label and the 18 model inputs of every prepared row."""
     return clean.select_features(prepared_survey(spark, data_dir))
