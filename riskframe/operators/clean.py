@@ -105,15 +105,6 @@ def prepare(df: DataFrame, cols=spec.SURVEY_COLUMNS, upper: int = spec.DAY_LIMIT
     return capped.withColumns(derived_features()).select(*cols, *spec.DERIVED_COLUMNS)
 
 
-def stream_safe_prepare(df: DataFrame, cols=spec.SURVEY_COLUMNS, upper: int = spec.DAY_LIMIT) -> DataFrame:
-    """Row-wise part of ``prepare`` for streams: filters and features without BMI_capped.
-
-    Distinctness is left to the caller (a stateful de-duplication in a stream).
-    """
-    kept = filter_range(drop_missing(df.select(*cols), cols), upper)
-    return kept.withColumns(derived_features())
-
-
 def select_features(df: DataFrame, label: str = spec.LABEL) -> DataFrame:
     """The label, the 15 numeric and the 3 categorical model inputs, in model order."""
     return df.select(label, *spec.NUMERIC_INPUTS, *spec.CATEGORICAL_INPUTS)

@@ -151,11 +151,6 @@ def evaluate(df: DataFrame, by=BY, label="label", prediction="prediction", score
                       "precision_1", "recall_1", "f1_1")
 
 
-def compare_models(metrics: DataFrame, split: str = "test", model="model_name", order="model_order") -> DataFrame:
-    """One row of test-set metrics per model, in model order."""
-    return metrics.where(F.col("split") == split).drop("split").orderBy(order)
-
-
 def best_model(metrics: DataFrame, split: str = "test", model="model_name", order="model_order") -> DataFrame:
     """The model with the highest AUC on ``split``; equal AUC goes to the lower order and a
     NULL AUC ranks last. ``split="val"`` keeps the test set out of the choice."""
