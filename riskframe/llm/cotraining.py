@@ -28,12 +28,13 @@ META = 1 << 12
 
 
 def style(raw: bytes, words: list[bytes]) -> np.ndarray:
-    """Shares of each byte, of repeated words and of repeated lines, on a common scale."""
+    """Shares of each byte, of repeated words and of repeated lines, on a scale on which they
+    weigh about as much as the words of a text."""
     shares = np.bincount(np.frombuffer(raw, np.uint8), minlength=256) / max(1, len(raw))
     lines = raw.split(b"\n")
     extra = [sum(map(eq, words, words[1:])) / max(1, len(words)), 1 - len(set(lines)) / len(lines),
              1 / (1 + len(words)), 1.0]
-    return np.sqrt(np.concatenate([shares, extra]))
+    return 4 * np.sqrt(np.concatenate([shares, extra]))
 
 
 @dataclass
@@ -79,7 +80,8 @@ class View:
 
     @staticmethod
     def learn(rows: list[linear.Row], marks: np.ndarray, features: int, held: list[linear.Row], held_marks: np.ndarray) -> View:
-        view = View(linear.fit(rows, marks, features, 2, epochs=4, l1=0.5))
+        # A strict penalty leaves few words, so that one telling word outweighs a long harmless text.
+        view = View(linear.fit(rows, marks, features, 2, epochs=10, l1=4))
         view.slope, view.shift = platt(np.array([view.odds(row) for row in held]), held_marks)
         return view
 
