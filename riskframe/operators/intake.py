@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riskframe import spec
 from riskframe.functions import features as feat
 from riskframe.functions import intake as rules
-from riskframe.operators.latest import previous_in_order
+from riskframe.operators.latest import current_form, previous_in_order
 from riskframe.operators.models import score
 
 KEY = ["form_id", "revision"]
@@ -55,8 +55,8 @@ def health_summary(df: DataFrame) -> DataFrame:
     )
 
 
-def _features(encoded: DataFrame, extra=()) -> DataFrame:
-    """The 18 model inputs from survey-coded answers, numerics as doubles."""
+def model_inputs(encoded: DataFrame, keep) -> DataFrame:
+    """The ``keep`` columns and the 18 model inputs from survey-coded answers, numerics as doubles."""
     derived = {
         "HealthStressIndex": feat.health_stress_index(),
         "DiseaseCount": feat.disease_count(),
@@ -67,7 +67,7 @@ def _features(encoded: DataFrame, extra=()) -> DataFrame:
         "LifestyleProfile": feat.lifestyle_profile(feat.risk_score()),
     }
     out = encoded.withColumns(derived)
-    return out.select(*KEY, *extra, *[F.col(c).cast("double").alias(c) for c in spec.NUMERIC_INPUTS],
+    return out.select(*keep, *[F.col(c).cast("double").alias(c) for c in spec.NUMERIC_INPUTS],
                       *spec.CATEGORICAL_INPUTS)
 
 
@@ -75,7 +75,7 @@ def intake_features(df: DataFrame) -> DataFrame:
     """Model inputs of the valid submissions; invalid ones are left out."""
     valid = distinct_submissions(df).where(rules.is_valid())
     enc = rules.encoded_answers()
-    return _features(valid.select(*KEY, *[v.alias(k) for k, v in enc.items()]))
+    return model_inputs(valid.select(*KEY, *[v.alias(k) for k, v in enc.items()]), KEY)
 
 
 def assess(model: PipelineModel, df: DataFrame) -> DataFrame:
@@ -90,7 +90,7 @@ def assess(model: PipelineModel, df: DataFrame) -> DataFrame:
     )
     enc = rules.encoded_answers()
     flags = ["is_valid", "invalid_fields"]
-    valid = _features(subs.where("is_valid").select(*KEY, *flags, *[v.alias(k) for k, v in enc.items()]), flags)
+    valid = model_inputs(subs.where("is_valid").select(*KEY, *flags, *[v.alias(k) for k, v in enc.items()]), KEY + flags)
     valid_rows = score(model, valid, keep=KEY + flags).select(
         *KEY, *flags, "prediction", "probability",
         rules.risk_percent("probability").alias("risk_percent"),
@@ -155,3 +155,31 @@ def weekly_tier_shares(scored: DataFrame, time_col: str = "submitted_ts", by=("c
         F.count(F.lit(1)).alias("forms"))
     total = F.sum("forms").over(Window.partitionBy("week_start", *by))
     return counted.select("week_start", *by, "tier", "forms", (F.col("forms") / total).alias("share_of_week"))
+
+
+#: Habits asked for in the form, and the answer that is the unhealthy one.
+HABITS = {"smoker": True, "heavy_alcohol": True, "active": False, "fruits": False, "veggies": False}
+
+
+def habit_effects(model: PipelineModel, df: DataFrame) -> DataFrame:
+    """For each current valid form and unhealthy habit: the probability of heart disease as
+    answered and with this one answer reversed.
+
+    The model scores each form once as it is and once per habit; the window that brings both
+    together holds at most six rows.
+    """
+    unhealthy = [F.col(habit) == bad for habit, bad in HABITS.items()]
+    habits = F.array_compact(F.array(*[F.when(bad, F.lit(habit)) for habit, bad in zip(HABITS, unhealthy)]))
+    forms = current_form(df).where(rules.is_valid()).withColumn("_habits", habits).where(F.size("_habits") > 0)
+    forms = forms.withColumns({"lifestyle_score": F.size("_habits"),
+                               "habit": F.explode(F.concat(F.array(F.lit("as answered")), "_habits"))})
+    changed = forms.withColumns({habit: F.col(habit) != (F.col("habit") == habit) for habit in HABITS})
+    keep = ["form_id", "habit", "lifestyle_score"]
+    inputs = model_inputs(changed.select(*keep, *[v.alias(k) for k, v in rules.encoded_answers().items()]), keep)
+    now = F.max(F.when(F.col("habit") == "as answered", F.col("probability"))).over(Window.partitionBy("form_id"))
+    scored = score(model, inputs, keep=keep).withColumn("probability_now", now).where("habit != 'as answered'")
+    return scored.select(
+        "form_id", "habit", "lifestyle_score", feat.lifestyle_profile(F.col("lifestyle_score") - 1).alias("profile_after"),
+        "probability_now", F.col("probability").alias("probability_after"),
+        (F.col("probability") - F.col("probability_now")).alias("change"),
+    )

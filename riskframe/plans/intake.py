@@ -7,8 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe import spec
 from riskframe.functions import intake as rules
-from riskframe.operators import intake
+from riskframe.functions.features import bmi_category
+from riskframe.operators import comparison, intake
 from riskframe.operators.latest import current_form
 from riskframe.sources import survey as schemas
 from riskframe.sources.models import load_model
@@ -111,3 +113,23 @@ def loaded_model_scores(spark, data_dir):
     path = best_model_path(spark, data_dir)
     scored = score(load_model(path), form_features(spark, data_dir), keep=intake.KEY)
     return scored.withColumn("model_folder", F.lit(os.path.basename(path)))
+
+
+def habit_effects(spark, data_dir):
+    """How each person's risk would change if they changed one unhealthy habit."""
+    from riskframe.plans.training import best_model_path
+
+    return intake.habit_effects(load_model(best_model_path(spark, data_dir)), intake_table(spark, data_dir))
+
+
+def training_shift(spark, data_dir):
+    """Each model input's distribution in the training survey against that in current valid
+    forms, to catch inputs that are coded or distributed differently."""
+    from riskframe.plans.survey import prepared_survey
+
+    levels = {name: (F.col(name).cast("double") + 0.0).cast("string") for name in spec.NUMERIC_INPUTS}
+    levels |= {"BMI": bmi_category("BMI"), **{name: F.col(name) for name in spec.CATEGORICAL_INPUTS}}
+    forms = intake.intake_features(current_form(intake_table(spark, data_dir)))
+    shift = comparison.level_shift(prepared_survey(spark, data_dir), forms, levels)
+    return shift.select("input", F.col("old_levels").alias("survey_levels"), F.col("new_levels").alias("intake_levels"),
+                        F.col("added_levels").alias("new_levels"), "lost_levels", "distance")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions import intake as rules
 from riskframe.functions.features import age_band
-from riskframe.operators import metrics
+from riskframe.operators import comparison, metrics
 from riskframe.operators.latest import latest_response
 from riskframe.sources import survey as schemas
 from riskframe.sources.tables import load_table
@@ -140,3 +140,8 @@ def subgroup_errors(spark, data_dir):
     people = latest_response(lines).select("response_id", sex.alias("sex"), age_band("Age").alias("age_band"))
     rows = scores_table(spark, data_dir).where(F.col("split") == "test").join(people, "response_id", "left")
     return metrics.error_rates_by_group(rows.fillna("unknown", ["sex", "age_band"]))
+
+
+def auc_leads(spark, data_dir):
+    """Whether one model's lead in test AUC over another is more than chance."""
+    return comparison.auc_leads(scores_table(spark, data_dir).where(F.col("split") == "test"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe import spec
-from riskframe.operators import encode, metrics, models, split
+from riskframe.operators import comparison, encode, metrics, models, split
 from riskframe.plans.survey import prepared_survey
 from riskframe.sources.models import load_model, model_folder_name, save_model
 from riskframe.sources.workspace import exists, run_dir, shared_root, work_dir
@@ -244,3 +244,53 @@ def predicted_probabilities(spark, data_dir):
     """The saved model's probability of heart disease for every prepared row."""
     model = load_model(best_model_path(spark, data_dir))
     return models.predict_probability(model, prepared_survey(spark, data_dir), keep=KEEP)
+
+
+#: Survey answers that reach the model, directly or through a derived input.
+ANSWERS = ["Age", "Sex", "BMI", "PhysHlth", "MentHlth", "HighBP", "HighChol", "Diabetes", "Stroke", "Smoker",
+           "HvyAlcoholConsump", "PhysActivity", "Fruits", "Veggies"]
+
+
+def answer_importance(spark, data_dir):
+    """How much the saved model's test AUC falls when one answer is shuffled among people."""
+    model = load_model(best_model_path(spark, data_dir))
+    people = random_sets(spark, data_dir).where("split = 'test'").drop("split")
+    people = persist_sets(people, run_dir(spark, data_dir, "importance"))
+    scored = comparison.scored_with_shuffled_answers(model, people, ANSWERS)
+    scored = persist_sets(scored, run_dir(spark, data_dir, "importance"))
+    return comparison.importance(metrics.roc_auc(scored, by=["answer"]))
+
+
+#: Settings tried on the validation set, in the order that decides ties.
+CANDIDATES = [
+    (models.LOGISTIC, "regParam", 0.001), (models.LOGISTIC, "regParam", 0.01), (models.LOGISTIC, "regParam", 0.1),
+    (models.FOREST, "maxDepth", 5), (models.FOREST, "maxDepth", 10),
+    (models.BOOSTED, "maxDepth", 3), (models.BOOSTED, "maxDepth", 6),
+]
+
+
+def tune_on_validation(spark: SparkSession, data_dir: str, candidates=CANDIDATES) -> DataFrame:
+    """Fit every candidate on the training set, choose by validation AUC and save the winner
+    in a folder of its own. Only the chosen model ever sees the test set."""
+    sets = persist_sets(_sets_with_inputs(spark, data_dir, "random"), run_dir(spark, data_dir, "tuning"))
+    train = sets.where("split = 'train'")
+    fitted = [models.FITTERS[name](train, **{setting: value}) for name, setting, value in candidates]
+
+    def aucs(rows: DataFrame, numbers) -> DataFrame:
+        scored = None
+        for number in numbers:
+            one = models.score(fitted[number - 1], rows, keep=["split", spec.LABEL]).select(
+                F.lit(number).alias("candidate"), "split", F.col(spec.LABEL).cast("int").alias("label"), "probability")
+            scored = one if scored is None else scored.unionByName(one)
+        scored = persist_sets(scored, run_dir(spark, data_dir, "tuning"))
+        return metrics.roc_auc(scored, by=["candidate", "split"])
+
+    # One number per candidate and set.
+    found = {(r.candidate, r.split): r.auc for r in aucs(sets.where("split != 'test'"), range(1, len(fitted) + 1)).collect()}
+    best = max(range(1, len(fitted) + 1), key=lambda number: (found.get((number, "val")) or 0.0, -number))
+    test = aucs(sets.where("split = 'test'"), [best]).first()
+    save_model(fitted[best - 1], work_dir(spark, data_dir, "models_tuned"), candidates[best - 1][0])
+    rows = [(number, name, float(value), found.get((number, "train")), found.get((number, "val")), number == best,
+             test.auc if test and number == best else None) for number, (name, _, value) in enumerate(candidates, 1)]
+    return spark.createDataFrame(
+        rows, "candidate int, model string, setting double, train_auc double, val_auc double, chosen boolean, test_auc double")

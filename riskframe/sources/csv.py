@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
+import logging
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+log = logging.getLogger(__name__)
 
 # Keep leading and trailing spaces of strings; Spark trims them on write by default.
 _KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# What a field without any characters is read as; no delivered text equals it.
+_MISSING = "\x01missing\x01"
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
@@ -28,3 +37,35 @@ def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
     else:
         reader = reader.schema(schema)
     return reader.csv(path)
+
+
+@dataclass
+class LoadedExtract:
+    """A loaded extract: its typed rows, and the damaged records as they were delivered."""
+
+    rows: DataFrame
+    quarantined: DataFrame  # one column, ``record``
+    loaded_count: int
+    quarantined_count: int
+
+
+def load_extract(spark: SparkSession, path: str, schema: T.StructType, out_path: str) -> LoadedExtract:
+    """Load a delivered CSV extract into a typed table below ``out_path``, a new folder.
+
+    Records may span lines. Text is quoted, with quotes doubled, so that an empty text
+    (``""``) is told from a missing one (nothing between two commas). A record with too few
+    or too many fields, or with a field that isn't of its declared type, is set aside with
+    its original text. The extract is parsed once; both parts are written in that pass.
+    """
+    kinds = T.StructType([*schema.fields, T.StructField("_record", T.StringType())])
+    parsed = spark.read.csv(
+        path, schema=kinds, header=True, multiLine=True, lineSep="\n", escape='"', nullValue=_MISSING,
+        mode="PERMISSIVE", columnNameOfCorruptRecord="_record", **_KEEP_SPACES)
+    damaged = F.col("_record").isNotNull()
+    parsed.withColumn("_damaged", damaged).write.partitionBy("_damaged").parquet(out_path)
+    stored = spark.read.schema(kinds.add("_damaged", T.BooleanType())).parquet(out_path)
+    rows, quarantined = stored.where("not _damaged"), stored.where("_damaged")
+    found = LoadedExtract(rows.select(*schema.names), quarantined.select(F.col("_record").alias("record")),
+                          rows.count(), quarantined.count())
+    log.info("%s: %d records loaded, %d quarantined", path, found.loaded_count, found.quarantined_count)
+    return found
