@@ -1,15 +1,16 @@
 """Document quality by co-training a content classifier and a metadata classifier.
 
 The two views start from the same bounded sample of labelled documents. In each round both
-score a sample of unlabelled documents, and the ones a view is most sure of join the
-training rows of the other view. At the end each view is calibrated on labelled documents
-that neither was trained on, and their evidence is added up to score every document.
+score all unlabelled documents, and the ones a view is most sure of join the training rows
+of the other view. Only these few leave the tasks that score. At the end each view is
+calibrated on labelled documents that neither was trained on, and their evidence is added up
+to score every document.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from operator import eq
 from zlib import crc32
@@ -97,8 +98,14 @@ class QualityModel:
     metadata: View | None = None
     prior: float = 0.0  # log-odds of a good document, which both views' odds include
 
+    def content_odds(self, text: bytes | None) -> float:
+        return self.content.odds(self.words.row(text))
+
+    def metadata_odds(self, lang: str | None, source: str | None, chars: int | None) -> float:
+        return self.metadata.odds(metadata_row(lang, source, chars))
+
     def judge(self, text: bytes | None, lang: str | None, source: str | None, chars: int | None) -> tuple[float, float, float]:
-        content, metadata = self.content.odds(self.words.row(text)), self.metadata.odds(metadata_row(lang, source, chars))
+        content, metadata = self.content_odds(text), self.metadata_odds(lang, source, chars)
         return chance(content), chance(metadata), chance(content + metadata - self.prior)
 
     def score(self, docs: DataFrame, keep: float = 0.5) -> DataFrame:
@@ -125,46 +132,75 @@ def _columns(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary"), "lang", "source", F.col("n_chars").cast("bigint"))
 
 
+def surest(docs: DataFrame, labelled: DataFrame, odds: Callable[..., float], columns: list[str], taught: list[int], count: int,
+           sure: float) -> dict[int, int]:
+    """``key`` and class of up to ``count`` documents that aren't in ``labelled`` or ``taught``,
+    those whose class, by the ``odds`` of ``columns``, is most and at least ``sure``."""
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, keys, *values = batch.columns
+            found = [odds(*row) for row in zip(*(column.to_pylist() for column in values))]
+            yield pa.RecordBatch.from_arrays([ids, keys, pa.array(found, pa.float64())], ["doc_id", "key", "odds"])
+
+    found = docs.select("doc_id", "key", *columns).mapInArrow(scored, "doc_id bigint, key bigint, odds double")
+    found = found.where((F.abs("odds") >= float(np.log(sure / (1 - sure)))) & ~F.col("key").isin(taught))
+    # Labelled documents go out after scoring, so that no text is shuffled; repeated rows count once.
+    found = found.join(labelled, "doc_id", "left_anti").groupBy("key").agg(F.first("odds").alias("odds"))
+    return {row["key"]: int(row["odds"] > 0) for row in found.orderBy(F.desc(F.abs("odds")), "key").limit(count).collect()}
+
+
+def _split(row: dict) -> dict:
+    return row | {"words": (row["text"] or b"").translate(PLAIN).split()}
+
+
 def learn_quality(docs: DataFrame, labels: DataFrame, labelled_rows: int = 3000, rounds: int = 3, exchanged: int = 300,
                   sure: float = 0.95) -> QualityModel:
-    """Learn from a sample with about ``labelled_rows`` labelled documents and, in the same
-    proportion as in the table, unlabelled ones.
+    """Learn from a sample of about ``labelled_rows`` labelled documents and from all unlabelled ones.
 
     A document is good if its ``quality`` is 1 and it isn't marked ``toxic``; an id with
     several labels is good only if all of them say so. In each round a view passes on up to
     ``exchanged`` unlabelled documents, those whose class it is most and at least ``sure`` of.
     """
     good = (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
-    marks = labels.where("quality is not null").groupBy("doc_id").agg(F.min(good.cast("int")).alias("good"))
+    labels = labels.where("quality is not null")
+    marks = labels.groupBy("doc_id").agg(F.min(good.cast("int")).alias("good"))
     share = int(1_000_000 * labelled_rows / max(1, marks.count())) + 1
     drawn = F.pmod(F.xxhash64(F.lit("sample"), F.col("doc_id").cast("bigint")), F.lit(1_000_000)) < share
-    rows = _columns(docs.where(drawn)).join(marks.where(drawn), "doc_id", "left").drop("doc_id").toArrow().to_pylist()
-    marked = np.array([-1 if row["good"] is None else row["good"] for row in rows])
+    docs = _columns(docs)
+    sample = [_split(row) for row in docs.where(drawn).join(marks.where(drawn), "doc_id").drop("doc_id").toArrow().to_pylist()]
+    marked = np.array([row["good"] for row in sample])
     if not {0, 1} <= set(marked.tolist()):
         return QualityModel(ContentView())
+    held = np.random.default_rng(1).random(len(sample)) < 0.25
+    share = float(np.clip(marked.mean(), 0.01, 0.99))
+
+    docs = docs.withColumn("key", F.xxhash64(*docs.columns))
+    passed: dict[int, dict] = {}  # unlabelled documents that a view was taught, by key
+    taught: dict[str, dict[int, int]] = {"content": {}, "metadata": {}}
 
-    split = [(row["text"] or b"").translate(PLAIN).split() for row in rows]
-    seen = Counter(word for words in split for word in set(words))
-    often = sorted(word for word, n in seen.items() if n >= 5)
-    words = ContentView({word: STYLE + i for i, word in enumerate(often)})
-    content = [words.row(row["text"], found) for row, found in zip(rows, split)]
-    metadata = [metadata_row(row["lang"], row["source"], row["n_chars"]) for row in rows]
+    def learn() -> QualityModel:
+        seen = Counter(word for row in [*sample, *passed.values()] for word in set(row["words"]))
+        often = sorted(word for word, n in seen.items() if n >= 5)
+        words = ContentView({word: STYLE + i for i, word in enumerate(often)})
 
-    held = (np.random.default_rng(1).random(len(rows)) < 0.25) & (marked >= 0)
-    pool = set(np.nonzero(marked < 0)[0].tolist())
-    views = {"content": (content, STYLE + len(often)), "metadata": (metadata, META)}
-    taught = {name: {int(i): int(marked[i]) for i in np.nonzero((marked >= 0) & ~held)[0]} for name in views}
+        def view(name: str, features: Callable[[dict], linear.Row], size: int) -> View:
+            rows = [features(row) for row in sample]
+            more = [features(passed[key]) for key in taught[name]]
+            return View.learn([rows[i] for i in np.nonzero(~held)[0]] + more, np.array([*marked[~held], *taught[name].values()], int), size,
+                              [rows[i] for i in np.nonzero(held)[0]], marked[held])
 
-    def learn(name: str) -> View:
-        rows, features = views[name]
-        return View.learn([rows[i] for i in taught[name]], np.array(list(taught[name].values())), features,
-                          [rows[i] for i in np.nonzero(held)[0]], marked[held])
+        return QualityModel(words, view("content", lambda row: words.row(row["text"], row["words"]), STYLE + len(often)),
+                            view("metadata", lambda row: metadata_row(row["lang"], row["source"], row["n_chars"]), META),
+                            float(np.log(share / (1 - share))))
 
     for _ in range(rounds):
-        learned = {name: learn(name) for name in views}
-        for name, other in (("content", "metadata"), ("metadata", "content")):
-            chances = {i: chance(learned[name].odds(views[name][0][i])) for i in pool - taught[other].keys()}
-            best = sorted((i for i, p in chances.items() if max(p, 1 - p) >= sure), key=lambda i: -abs(chances[i] - 0.5))
-            taught[other] |= {i: int(chances[i] > 0.5) for i in best[:exchanged]}
-    share = float(np.clip((marked == 1).sum() / (marked >= 0).sum(), 0.01, 0.99))
-    return QualityModel(words, learn("content"), learn("metadata"), float(np.log(share / (1 - share))))
+        model = learn()
+        by_content = surest(docs, labels, model.content_odds, ["text"], list(taught["metadata"]), exchanged, sure)
+        by_metadata = surest(docs, labels, model.metadata_odds, ["lang", "source", "n_chars"], list(taught["content"]), exchanged, sure)
+        taught["metadata"] |= by_content
+        taught["content"] |= by_metadata
+        new = [key for key in by_content | by_metadata if key not in passed]
+        rows = docs.drop("doc_id").where(F.col("key").isin(new)).dropDuplicates(["key"]).toArrow().to_pylist() if new else []
+        passed |= {row["key"]: _split(row) for row in rows}
+    return learn()

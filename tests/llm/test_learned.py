@@ -53,6 +53,14 @@ def test_quality_of_unlabelled_documents(invented, odd_docs):
     assert model.score(odd_docs.limit(0)).count() == 0
 
 
+def test_few_labels_do_not_bring_the_whole_table_to_the_driver(invented, monkeypatch):
+    seen, style = set(), cotraining.style
+    monkeypatch.setattr(cotraining, "style", lambda raw, words: seen.add(raw) or style(raw, words))
+    cotraining.learn_quality(invented.drop("quality", "toxic"), invented.where("doc_id < 200").select("doc_id", "quality", "toxic"),
+                             rounds=2, exchanged=20)
+    assert 200 < len(seen) <= 200 + 2 * 2 * 20
+
+
 def test_licence_notices_and_look_alikes(spark, invented, odd_docs):
     texts = {
         1: "some prose first.\nReleased under the MIT License.\nand more prose", 2: "é Licensed under the Apache License, Version 2.0. The end.",
