@@ -118,22 +118,23 @@ def _auc(ranked: DataFrame, by) -> DataFrame:
 def roc_auc_binned(df: DataFrame, by=BY, label="label", score="probability", bins: int = 1000) -> DataFrame:
     """AUC per group from a ROC curve through at most ``bins`` thresholds.
 
-    One aggregation counts rows in 65,536 equal steps of the score, which lies between 0 and
-    1. These counts, a small table, are then merged into bins that hold about equally many
-    rows. Rows of one bin are treated as tied, so the error is bounded by the pairs inside it.
+    Rows are counted per distinct score, and the counts are cut into bins by their running
+    total, so it doesn't matter where the scores lie. Rows of one bin are treated as tied. A
+    score that reaches over the end of its bin gets one of its own, where all rows are tied
+    anyway; the error is therefore at most about ``1 / bins``.
     """
-    by, y, p = list(by), F.col(label), F.nanvl(F.col(score).cast("double"), F.lit(None).cast("double"))
-    steps = df.withColumn("_step", F.floor(p * 65_536)).groupBy(*by, "_step").agg(
-        F.count_if((y == 1) & F.col("_step").isNotNull()).alias("_pos"),
-        F.count_if((y == 0) & F.col("_step").isNotNull()).alias("_neg"),
-    )
-    group, rows = Window.partitionBy(*by), F.col("_pos") + F.col("_neg")
-    upto = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    position = (F.sum(rows).over(upto.orderBy("_step")) - 1) * (bins - 1) / F.greatest(F.sum(rows).over(group), F.lit(1))
-    binned = steps.withColumn("_bin", F.floor(position)).groupBy(*by, "_bin").agg(
-        F.sum("_pos").alias("_pos"), F.sum("_neg").alias("_neg"))
-    below = F.sum("_neg").over(upto.orderBy("_bin")) - F.col("_neg")
-    return _auc(binned.withColumn("_neg_below", below), by)
+    by, cuts = list(by), (bins + 1) // 2
+    counts = score_counts(df, by, label, score).withColumn("_rows", F.col("_pos") + F.col("_neg"))
+    counts = running_total(counts, by, [score], "_rows", "_before", total_col="_n")
+
+    def bin_of(position):
+        return F.floor(position * cuts / F.greatest("_n", F.lit(1)))
+
+    counts = counts.withColumn("_bin", bin_of(F.col("_before")))
+    counts = counts.withColumn("_wide", bin_of(F.col("_before") + F.col("_rows") - 1) > F.col("_bin"))
+    binned = counts.groupBy(*by, "_bin", "_wide").agg(F.sum("_pos").alias("_pos"), F.sum("_neg").alias("_neg"))
+    upto = Window.partitionBy(*by).orderBy("_bin", "_wide").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return _auc(binned.withColumn("_neg_below", F.sum("_neg").over(upto) - F.col("_neg")), by)
 
 
 def evaluate(df: DataFrame, by=BY, label="label", prediction="prediction", score="probability") -> DataFrame:

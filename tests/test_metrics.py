@@ -79,6 +79,20 @@ def test_binned_auc_is_close_to_exact(spark):
     assert binned.positives == sum(labels)
 
 
+@pytest.mark.parametrize("place", [lambda x: x * 1e-6, lambda x: 1 - x * 1e-6, lambda x: 0.4 + x * 1e-9])
+def test_binned_auc_of_crowded_scores(spark, place):
+    rng = random.Random(17)
+    labels = [int(rng.random() < 0.1) for _ in range(5000)]
+    df = frame(spark, labels, [0] * len(labels), [place(rng.random() * 0.6 + 0.3 * y) for y in labels])
+    assert abs(metrics.roc_auc_binned(df).first().auc - metrics.roc_auc(df).first().auc) <= 0.002
+
+
+def test_binned_auc_keeps_a_frequent_score_apart(spark):
+    labels = [1] * 4998 + [0] * 2
+    df = frame(spark, labels, [0] * len(labels), [0.5] * 4998 + [0.500001, 0.500002])
+    assert metrics.roc_auc_binned(df).first().auc == 0
+
+
 def test_best_model_prefers_earlier_on_ties_and_ranks_null_last(spark):
     rows = [("b", 2, "test", 0.9), ("a", 1, "test", 0.9), ("c", 3, "test", None), ("d", 0, "val", 1.0)]
     table = spark.createDataFrame(rows, "model_name string, model_order int, split string, auc double")
