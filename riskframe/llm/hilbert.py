@@ -96,7 +96,7 @@ def shard_by_curve(df: DataFrame, dimensions: list[str], id_col: str, shards: in
     ranked = rows.drop("_before").withColumn("_row", F.row_number().over(inside) - 1).join(firsts, ["_cell", "_bucket"])
     rank = F.col("_first") + F.col("_row")
     shard = F.expr(f"(_first + _row) * {shards} div {max(total, 1)}")
-    start = F.expr(f"(shard * {total} + {shards - 1}) div {shards}")
+    start = F.expr(f"(cast(shard AS bigint) * {total} + {shards - 1}) div {shards}")
     return (ranked.withColumn("shard", shard.cast("int")).withColumn("slot", rank - start)
             .drop("_cell", "_bucket", "_buckets", "_first", "_row"))
 

@@ -45,6 +45,11 @@ def test_hot_cell_is_cut_and_files_can_be_pruned(spark, monkeypatch, scratch):
     assert spark.read.parquet(path).count() == 3000
 
 
+def test_shard_times_rows_may_exceed_an_int(spark):
+    sizes = slots(hilbert.shard_by_curve(spark.range(30_000), ["id"], "id", shards=100_000))
+    assert len(sizes) == 30_000 and max(sizes) * 30_000 > 2**31
+
+
 def test_too_fine_a_grid_is_refused(odd_docs):
     with pytest.raises(ValueError):
         hilbert.shard_by_curve(odd_docs, ["lang"] * 4, "doc_id", bits=4)
