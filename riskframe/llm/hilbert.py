@@ -1,9 +1,10 @@
 """Sharding along a Hilbert curve, so that files can be pruned on several columns at once.
 
-Each dimension is cut at its approximate quantiles into 2^bits steps; a row's steps name a
-cell of a small grid, and the cells follow a Hilbert curve, on which neighbours are similar
-in every dimension. Rows sorted by cell are cut into equal runs, one per shard. The minimum
-and maximum of any dimension then cover a small part of its range in most shards.
+Each dimension is cut at its quantiles (for numbers, approximate ones) into 2^bits steps; a
+row's steps name a cell of a small grid, and the cells follow a Hilbert curve, on which
+neighbours are similar in every dimension. Rows sorted by cell are cut into equal runs, one
+per shard. The minimum and maximum of any dimension then cover a small part of its range in
+most shards.
 
 Ranks are exact without a global sort: a full cell is dealt to buckets by a hash of the row
 id, the buckets' counts give each bucket its first rank, and rows are numbered inside their
@@ -18,6 +19,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskframe.operators.ranking import running_total
+from riskframe.sources.workspace import shared_root
+
 BUCKET_ROWS = 10_000
 
 
@@ -47,14 +51,29 @@ def curve_index(steps: tuple[int, ...], bits: int) -> int:
 
 
 def sortable(name: str, kind: T.DataType) -> Column:
-    """A number in the order of the column's values; strings count by their first seven bytes."""
+    """The column itself if it holds strings, else a number in the order of its values."""
     if isinstance(kind, T.StringType):
-        return F.conv(F.rpad(F.substring(F.hex(F.encode(F.col(name), "UTF-8")), 1, 14), 14, "0"), 16, 10).cast("double")
+        return F.col(name)
     if isinstance(kind, (T.NumericType, T.BooleanType)):
         return F.col(name).cast("double")
     return F.unix_micros(F.col(name).cast("timestamp")).cast("double")
 
 
+def string_cuts(df: DataFrame, name: str, steps: int) -> list[str]:
+    """Values that cut a string column into ``steps`` runs of about equally many rows.
+
+    Whole values are compared, so a common beginning does no harm. The distinct values are
+    dealt to tasks in their order, where a running total of their counts finds the cuts.
+    """
+    counts = df.where(F.col(name).isNotNull()).groupBy(F.col(name).alias("value")).agg(F.count("*").alias("rows"))
+    # Saved, because the bounds between tasks may differ when they are drawn again.
+    counts = counts.repartitionByRange("value").withColumn("part", F.spark_partition_id()).checkpoint()
+    counts = running_total(counts, [], ["value"], "rows", "before", bucket_col="part", total_col="total")
+    first, last = F.expr(f"before * {steps} div total"), F.expr(f"(before + rows) * {steps} div total")
+    found = counts.select("value", (F.least(last, F.lit(steps - 1)) - first).alias("times")).where("times > 0").collect()
+    return [value for value, times in sorted(found) for _ in range(times)]
+
+
 def shard_by_curve(df: DataFrame, dimensions: list[str], id_col: str, shards: int = 16, bits: int = 4) -> DataFrame:
     """Add ``shard`` (row counts at most one apart) and ``slot`` (0, 1, ... in each shard).
 
@@ -64,13 +83,18 @@ def shard_by_curve(df: DataFrame, dimensions: list[str], id_col: str, shards: in
     """
     if bits * len(dimensions) > 15:
         raise ValueError("the grid is too fine: lower bits or the number of dimensions")
+    shared_root(df.sparkSession)
     kinds = {field.name: field.dataType for field in df.schema}
     steps = 1 << bits
-    values = [F.nanvl(sortable(name, kinds[name]), F.lit(None).cast("double")) for name in dimensions]
+    texts = [isinstance(kinds[name], T.StringType) for name in dimensions]
+    values = [sortable(name, kinds[name]) for name in dimensions]
+    values = [value if text else F.nanvl(value, F.lit(None).cast("double")) for value, text in zip(values, texts)]
     shares = [i / steps for i in range(1, steps)]
     df = df.drop("shard", "slot").withColumns({f"_value{i}": value for i, value in enumerate(values)})
     values = [f"_value{i}" for i in range(len(dimensions))]
-    edges = df.agg(*[F.percentile_approx(value, shares, 10_000) for value in values]).first()
+    numbers = [F.percentile_approx(value, shares, 10_000) for value, text in zip(values, texts) if not text]
+    found = iter(df.agg(*numbers).first() if numbers else [])
+    edges = [string_cuts(df, value, steps) if text else next(found) for value, text in zip(values, texts)]
     cell = F.lit(0)
     for value, cuts in zip(values, edges):
         cell = cell * steps + sum((F.coalesce(F.col(value) > cut, F.lit(False)).cast("int") for cut in cuts or []), F.lit(0))

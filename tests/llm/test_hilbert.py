@@ -50,6 +50,13 @@ def test_shard_times_rows_may_exceed_an_int(spark):
     assert len(sizes) == 30_000 and max(sizes) * 30_000 > 2**31
 
 
+def test_strings_with_a_common_beginning_are_told_apart(spark):
+    rows = spark.range(3200).select("id", F.format_string("https://example.com/%04d", F.col("id") * 7919 % 3200).alias("url"))
+    placed = hilbert.shard_by_curve(rows, ["url"], "id", shards=16)
+    page = F.substring("url", -4, 4).cast("int")
+    assert placed.groupBy("shard").agg((F.max(page) - F.min(page)).alias("width")).agg(F.max("width")).first()[0] < 250
+
+
 def test_too_fine_a_grid_is_refused(odd_docs):
     with pytest.raises(ValueError):
         hilbert.shard_by_curve(odd_docs, ["lang"] * 4, "doc_id", bits=4)
