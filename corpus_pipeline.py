@@ -37,12 +37,21 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates.
+    """One row of each group of near-duplicates: that with the smallest id, or any if none has an id.
 
-    Rows without an id stay, as they can't be told apart; rows that repeat an id stay together.
+    Rows are told apart by a hash of id and text, so repeated ids and rows without one count
+    like others. Of rows that agree in both, any one stays.
     """
-    groups = simhash.near_duplicates(docs, shingle=4, distance=4)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    rows = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    groups = simhash.near_duplicates(rows, id_col="_key", shingle=4, distance=4)
+    members = groups.groupBy("_key").agg(F.first("component_id").alias("_group"), F.count("*").alias("_rows"))
+    members = members.join(rows.select("_key", "doc_id").distinct(), "_key")
+    first = members.groupBy("_group").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "_key", "_rows")).alias("_first"))
+    first = first.select("_first._key", "_first._rows")
+    # Only rows that repeat are brought together; the others needn't be shuffled.
+    others = members.join(first.where("_rows = 1"), "_key", "left_anti").select("_key")
+    repeated = rows.join(first.where("_rows > 1"), "_key", "left_semi").dropDuplicates(["_key"])
+    return rows.join(others, "_key", "left_anti").unionByName(repeated).select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

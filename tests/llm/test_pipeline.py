@@ -40,6 +40,15 @@ def test_stages(spark, folder):
     assert {r.doc_id for r in docs.select("doc_id").distinct().collect()} == set(kept)
 
 
+def test_one_row_stays_of_repeated_and_missing_ids(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet").where("doc_id in (0, 1, 6, 7, 8)")
+    unnamed = docs.where("doc_id in (7, 8)").withColumn("doc_id", F.lit(None).cast("bigint"))
+    docs = docs.where("doc_id < 8").union(docs.where("doc_id in (0, 6)")).union(unnamed).union(unnamed)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, folder)
+    assert kept.columns == docs.columns
+    assert sorted(str(r.doc_id) for r in kept.collect()) == ["0", "6", "7", "None"]
+
+
 def test_run_on_an_empty_table(spark, folder, scratch):
     empty = f"{scratch}/empty"
     for name in ("documents", "labels"):
