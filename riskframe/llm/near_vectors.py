@@ -134,24 +134,25 @@ def near_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "em
     ``component_id`` (smallest id reachable over links) of each row.
 
     A vector links with nothing if it is null or zero, holds null or non-finite components,
-    has another length than most of the table, or has a null id. Repeated rows count as
+    or has a null id. Only vectors of equal length are compared. Repeated rows count as
     vectors of their own. An empty table gives no rows; other columns are ignored.
     """
     shared_root(table.sparkSession)
     rows = table.select(F.col(id_col).cast("bigint").alias("id"), F.col(vector_col).cast("array<double>").alias("v"))
     sound = F.forall("v", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("v", lambda x: x != 0)
     rows = rows.withColumn("v", F.when(sound & F.col("id").isNotNull(), F.col("v")))
-    usual = rows.where("v is not null").groupBy(F.size("v").alias("dims")).count().orderBy(F.desc("count"), "dims").first()
-    dims = usual["dims"] if usual else 1
-    rows = rows.withColumn("v", F.when(F.size("v") == dims, F.col("v")))
     # Two hashes of a vector stand for it in the join that brings results back to its copies.
     rows = rows.withColumns({"k1": F.xxhash64("v"), "k2": F.xxhash64(F.lit("second"), "v")})
     members = rows.where("v is not null").groupBy("k1", "k2").agg(
         F.min("id").alias("id"), F.count("*").alias("copies"), F.first("v").alias("v")).checkpoint()
 
-    axes, tiles = principal_axes(members, dims), -(-members.count() // tile_rows)
-    edges = leading_edges(members, axes, tiles)
-    links = tile_links(members.select("id", "copies", "v"), axes, edges, threshold).checkpoint()
+    links = members.sparkSession.createDataFrame([], "id bigint, n bigint, root bigint")
+    for dims, count in members.groupBy(F.size("v")).count().where("count > 1").collect():
+        alike = members.where(F.size("v") == dims)
+        axes = principal_axes(alike, dims)
+        edges = leading_edges(alike, axes, -(-count // tile_rows))
+        links = links.union(tile_links(alike.select("id", "copies", "v"), axes, edges, threshold))
+    links = links.checkpoint()
     groups = connected_components(links.select("id", "root"))
     counts = links.groupBy("id").agg(F.sum("n").alias("n"))
     classes = members.drop("v").join(counts, "id", "left").join(groups, F.col("id") == F.col("node"), "left").select(

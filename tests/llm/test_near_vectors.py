@@ -39,3 +39,9 @@ def test_odd_vectors_link_with_nothing(spark):
                             *[(str(i), 0, i) for i in (3, 4, 5, 6, 7, 8, 9)]])
     assert near_vectors.near_vectors(table.limit(0)).count() == 0
     assert near_vectors.near_vectors(table.where("vec_id in (3, 4)")).count() == 2
+
+
+def test_vectors_of_each_length_meet_their_like(spark):
+    rows = [(1, [1.0, 0.0, 0.0]), (2, [0.0, 1.0, 0.0]), (3, [0.0, 2.0, 0.0]), (4, [1.0, 0.0]), (5, [1.0, 0.0]), (6, [1.0, 0.01]), (7, [1.0])]
+    found = near_vectors.near_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")).collect()
+    assert sorted(map(tuple, found)) == [(1, 0, 1), (2, 1, 2), (3, 1, 2), (4, 2, 4), (5, 2, 4), (6, 2, 4), (7, 0, 7)]
