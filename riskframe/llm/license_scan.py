@@ -25,6 +25,10 @@ from riskframe.llm import linear
 UNKNOWN = "unknown"
 #: Usual wordings of each family's notice.
 NOTICES = {
+    "agpl": (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+        "This work is licensed under the GNU Affero General Public License, version 3",
+    ),
     "apache": (
         "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License",
         "Released under the Apache License 2.0",
@@ -38,36 +42,70 @@ NOTICES = {
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
         "Licensed under CC BY-NC 4.0",
     ),
+    "cc-by-nc-nd": (
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
+        "Licensed under CC BY-NC-ND 4.0",
+    ),
+    "cc-by-nc-sa": (
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+        "Licensed under CC BY-NC-SA 4.0",
+    ),
+    "cc-by-nd": (
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License",
+        "Licensed under CC BY-ND 4.0",
+    ),
     "cc-by-sa": (
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
         "Licensed under CC BY-SA 4.0",
     ),
+    "cc0": (
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work",
+        "Released under CC0 1.0 Universal",
+        "Licensed under CC0 1.0",
+    ),
+    "epl": (
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License v. 2.0",
+        "Released under the Eclipse Public License 2.0",
+    ),
     "gpl": (
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
         "This work is licensed under the GNU General Public License, version 3",
     ),
+    "isc": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+        "Released under the ISC License",
+    ),
+    "lgpl": (
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+        "This work is licensed under the GNU Lesser General Public License, version 3",
+    ),
     "mit": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction",
         "Released under the MIT License",
     ),
     "mpl": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "Released under the Mozilla Public License 2.0"),
+    "unlicense": ("This is free and unencumbered software released into the public domain", "Released under the Unlicense"),
 }
-_WORD = re.compile(r"[a-z][a-z-]*")
+_WORD = re.compile(r"cc0|[a-z][a-z-]*")
 _PARAGRAPH = re.compile(r"[^\n]+?(?:[.!?](?=\s)|(?=\n)|$)")
 
 
+def _pairs(words: list[str]) -> set[tuple[str, str]]:
+    return set(zip(words, words[1:]))
+
+
+_KNOWN = {family: [_pairs(_WORD.findall(notice.lower())) for notice in notices] for family, notices in NOTICES.items()}
+_ANY = set().union(*(pairs for known in _KNOWN.values() for pairs in known))
+
+
 def terms(words: list[str]) -> list[str]:
     return words + [f"{a} {b}" for a, b in zip(words, words[1:])]
 
 
 def resemblance(words: list[str], family: str) -> float:
     """The largest share of word pairs common to the words and one wording of the family."""
-    pairs, best = set(zip(words, words[1:])), 0.0
-    for notice in NOTICES[family]:
-        known = _WORD.findall(notice.lower())
-        known = set(zip(known, known[1:]))
-        best = max(best, len(pairs & known) / max(1, min(len(pairs), len(known))))
-    return best
+    pairs = _pairs(words)
+    return max(len(pairs & known) / max(1, min(len(pairs), len(known))) for known in _KNOWN[family])
 
 
 @dataclass
@@ -85,7 +123,8 @@ class LicenseModel:
     def notices(self, text: str, sure: float, alike: float) -> Iterator[tuple[str, int, int, float]]:
         for found in _PARAGRAPH.finditer(text):
             words = _WORD.findall(found[0].lower())
-            if self.words.isdisjoint(words):
+            # Without a word pair of any notice, the paragraph resembles none.
+            if self.words.isdisjoint(words) or alike > 0 and _ANY.isdisjoint(zip(words, words[1:])):
                 continue
             family, chance = self.classify(words)
             if family != UNKNOWN and chance >= sure and resemblance(words, family) >= alike:

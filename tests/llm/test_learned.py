@@ -74,3 +74,22 @@ def test_licence_notices_and_look_alikes(spark, invented, odd_docs):
                      3: [("gpl", texts[3])], 4: [], 5: [("cc-by-sa", texts[5])], 6: []}
     rows = license_scan.find_licenses(odd_docs, license_scan.learn_licenses(odd_docs.limit(0))).collect()
     assert len(rows) == odd_docs.count() and not any(r.licenses for r in rows)
+
+
+def test_licence_families_are_told_from_their_neighbours(spark, invented):
+    gnu, commons = "This program is licensed under the GNU {}General Public License, version 3.", "This work is under a Creative Commons Attribution{} 4.0 License."
+    texts = [
+        ("gpl", gnu.format("")), ("lgpl", gnu.format("Lesser ")), ("agpl", gnu.format("Affero ")),
+        ("cc-by", commons.format("")), ("cc-by-nd", commons.format("-NoDerivatives")), ("cc-by-nc", commons.format("-NonCommercial")),
+        ("cc-by-sa", commons.format("-ShareAlike")), ("cc-by-nc-sa", commons.format("-NonCommercial-ShareAlike")),
+        ("cc-by-nc-nd", commons.format("-NonCommercial-NoDerivatives")),
+        *[(f"cc-{name.lower()}", f"Licensed under CC {name} 3.0.") for name in ("BY", "BY-ND", "BY-NC", "BY-SA", "BY-NC-SA", "BY-NC-ND")],
+        ("cc0", "Licensed under CC0 1.0."), ("mit", "Released under the MIT License."), ("isc", "Released under the ISC License."),
+        ("unlicense", "Released under the Unlicense."), ("epl", "Released under the Eclipse Public License 1.0."),
+        ("mpl", "Released under the Mozilla Public License 1.1."),
+        *[(family, notice) for family, notices in license_scan.NOTICES.items() for notice in notices],
+    ]
+    model = license_scan.learn_licenses(invented)
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(texts)], "doc_id bigint, text string")
+    found = {r.doc_id: {x.family for x in r.licenses} for r in license_scan.find_licenses(docs, model).collect()}
+    assert [(text, found[i]) for i, (family, text) in enumerate(texts) if found[i] != {family}] == []
