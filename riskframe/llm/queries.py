@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm import byte_bpe, cotraining, hilbert, language_id, license_scan, near_vectors, packing, quality_rules, secret_scan, simhash
+from riskframe.llm import (byte_bpe, cotraining, hilbert, language_id, license_scan, near_vectors, packing, personal_data, quality_rules,
+                           ranked_search, resampling, secret_scan, simhash)
 from riskframe.sources.tables import load_table
 from riskframe.sources.workspace import shared_root
 
@@ -66,15 +67,32 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def _span_summary(found: DataFrame, named: tuple[str, ...]) -> DataFrame:
+    """From each document's spans the number of each named kind, a checksum of their places, and all places."""
+    own = F.filter("spans", lambda s: s["kind"].isin(*named))
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("bigint").alias(f"n_{kind}") for kind in named]
+    return found.select("doc_id", *counts, F.sha2(_listed(own).cast("binary"), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
+
+
 def scanned_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The credentials found in every document: counts, and places in code points."""
-    found = secret_scan.find_secrets(load_table(spark, data_dir, "documents"))
-    strong = F.filter("spans", lambda s: s["kind"].isin(*secret_scan.STRONG))
-    kinds = F.transform("spans", lambda s: s["kind"])
-    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("bigint").alias(f"n_{kind}")
-              for kind in secret_scan.STRONG]
-    return found.select("doc_id", *counts, F.sha2(_listed(strong).cast("binary"), 256).alias("base_sha256"),
-                        _listed(F.col("spans")).alias("spans"))
+    return _span_summary(secret_scan.find_secrets(load_table(spark, data_dir, "documents")), secret_scan.STRONG)
+
+
+def scanned_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in every document, and the terms that would reveal it: counts, and places in code points."""
+    return _span_summary(personal_data.find_personal_data(load_table(spark, data_dir, "documents")), personal_data.IDENTIFIERS)
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that best match each benchmark item."""
+    return ranked_search.search(load_table(spark, data_dir, "documents"), load_table(spark, data_dir, "benchmark"))
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and its rank among the quarter drawn by it."""
+    return resampling.resample(load_table(spark, data_dir, "documents"), load_table(spark, data_dir, "benchmark"))
 
 
 def fingerprinted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
