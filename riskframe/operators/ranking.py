@@ -6,42 +6,64 @@ into buckets that are contiguous in the order (from a quantile sketch, or suppli
 caller). Totals per bucket form a small table whose running sums give each bucket's offset;
 rows then only need a running sum inside their ``(g, bucket)`` partition. The result is
 exact; the sketch only balances the buckets.
+
+The number of buckets follows the number of rows, so a bucket keeps about one size however
+large the table is, up to ``MOST_BUCKETS`` of them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
+#: Rows that a bucket holds on average; a bucket is sorted in one task.
+BUCKET_ROWS = 500_000
+#: Retained items of the sketch: its ranks are off by about 0.01 % of the rows.
+SKETCH_SIZE = 32_768
+#: More edges than these would make query plans slow to handle; buckets of larger tables grow.
+MOST_BUCKETS = 1000
+
+
+def _position(edges: Column, value: Column) -> Column:
+    """How many of the ascending ``edges`` lie below ``value``, by binary search."""
+    steps = F.array(*[F.lit(1 << step) for step in reversed(range(MOST_BUCKETS.bit_length()))])
+    found = F.aggregate(steps, F.lit(0), lambda at, step: at + F.when(F.get(edges, at + step - 1) < value, step).otherwise(0))
+    return F.when(F.size(edges) == 0, 0).otherwise(found)
 
 
-def sketch_buckets(df: DataFrame, group_cols, order_col: str, buckets: int = DEFAULT_BUCKETS,
-                   out_col: str = "_bucket") -> DataFrame:
-    """Add a bucket number 0..buckets-1 that is non-decreasing in ``order_col`` per group.
+def sketch_buckets(df: DataFrame, order_col: str, rows: int | None = None, out_col: str = "_bucket") -> DataFrame:
+    """Add a bucket number that never falls as ``order_col`` rises; about ``rows`` rows share one.
 
     Boundaries are approximate quantiles of the order values of all groups together. One set
     of boundaries needs no join, so no row is ever sent to another task by its group alone.
+    Rows without a value come first. Equal values share a bucket, so rows should be
+    aggregated by the order column where it repeats.
     """
-    probs = [i / buckets for i in range(1, buckets)]
-    edges = df.agg(F.percentile_approx(order_col, probs, 10 * buckets)).scalar()
-    bucket = F.greatest(F.lit(0), F.size(F.filter("_edges", lambda b: b < F.col(order_col))))
-    return df.withColumn("_edges", edges).withColumn(out_col, bucket).drop("_edges")
+    sketch = F.kll_sketch_agg_double(F.col(order_col).cast("double"), F.lit(SKETCH_SIZE))
+    # The sketch takes constant ranks only: cut finely, then keep as many edges as the rows need.
+    ranks = F.split(F.lit(",".join(str(i / MOST_BUCKETS) for i in range(1, MOST_BUCKETS))), ",").cast("array<double>")
+    buckets = F.least(F.ceil(F.kll_sketch_get_n_double("_sketch") / F.lit(rows or BUCKET_ROWS)), F.lit(MOST_BUCKETS)).cast("int")
+    # A fine edge stays where it begins a new bucket. The list is read once, not once per edge.
+    fine = F.kll_sketch_get_quantile_double("_sketch", ranks)
+    edges = F.filter(fine, lambda edge, i: F.floor((i + 1) * F.col("_buckets") / MOST_BUCKETS) > F.floor(i * F.col("_buckets") / MOST_BUCKETS))
+    found = df.agg(sketch.alias("_sketch")).select("_sketch", buckets.alias("_buckets"))
+    edges = found.select(F.coalesce(F.when(F.col("_buckets") > 1, edges), F.array().cast("array<double>"))).scalar()
+    return df.withColumn("_edges", edges).withColumn(out_col, _position(F.col("_edges"), F.col(order_col).cast("double"))).drop("_edges")
 
 
 def running_total(df: DataFrame, group_cols, order_cols, weight_col: str, out_col: str,
-                  bucket_col: str | None = None, buckets: int = DEFAULT_BUCKETS, total_col: str | None = None) -> DataFrame:
+                  bucket_col: str | None = None, bucket_rows: int | None = None, total_col: str | None = None) -> DataFrame:
     """Add ``out_col``: the sum of ``weight_col`` over earlier rows of the same group, and
     ``total_col``, if named: its sum over the whole group.
 
     Rows are ordered by ``order_cols``; rows are expected to be distinct in
     ``group_cols + order_cols`` (aggregate first). ``bucket_col`` must be non-decreasing
     in that order within a group; without it one is drawn from a sketch of the first
-    order column.
+    order column, which must be a number, for about ``bucket_rows`` rows each.
     """
     group_cols, order_cols = list(group_cols), list(order_cols)
     if bucket_col is None:
-        df = sketch_buckets(df, group_cols, order_cols[0], buckets, "_bucket")
+        df = sketch_buckets(df, order_cols[0], bucket_rows)
         bucket_col = "_bucket"
     totals = df.groupBy(*group_cols, bucket_col).agg(F.sum(weight_col).alias("_bucket_total"))
     before = Window.partitionBy(*group_cols).orderBy(bucket_col).rowsBetween(
