@@ -2,10 +2,11 @@
 
 import datetime
 import math
+import random
 
 from pyspark.sql import types as T
 
-from riskframe.sources.csv import load_extract
+from riskframe.sources.csv import csv_records, load_extract
 
 KINDS = T.StructType().add("id", "long").add("name", "string").add("at", "timestamp").add("size", "double")
 
@@ -36,6 +37,25 @@ def test_values_survive_and_damaged_records_are_set_aside(spark, scratch):
     assert records == {'5,"short"', '6,"long",,1,2', '7,"wrong",,n/a', 'x,"wrong",,1'}
 
 
+def test_one_file_is_parsed_by_many_tasks(spark, scratch):
+    """Records of one to thirty lines, and one longer than several tasks' pieces of the file."""
+    rng = random.Random(4)
+    rows = [(i, "\n".join(rng.choice(["", "plain", 'a "quoted" word', ","]) for _ in range(rng.choice([1, 1, 1, 2, 30]))), i / 4) for i in range(3000)]
+    rows[1500] = (1500, "long line\n" * 2000, 375.0)
+    delivered = scratch + "/delivered.csv"
+    with open(delivered, "w", encoding="utf-8", newline="") as file:
+        file.write("id,name,at,size\n")
+        file.writelines('{},"{}",,{}\n'.format(i, name.replace('"', '""'), size) for i, name, size in rows)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    try:
+        assert csv_records(spark, delivered).rdd.getNumPartitions() > 20
+        found = load_extract(spark, delivered, KINDS, scratch + "/loaded")
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert found.quarantined_count == 0
+    assert sorted((r.id, r.name, r.size) for r in found.rows.collect()) == rows
+
+
 def test_extract_without_records(spark, scratch):
     with open(scratch + "/empty.csv", "w", encoding="utf-8") as file:
         file.write("id,name,at,size\n")
