@@ -9,19 +9,24 @@ the input data.
 
 from __future__ import annotations
 
-import os
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe import spec
-from riskframe.operators import comparison, encode, metrics, models, split
-from riskframe.plans.survey import prepared_survey
-from riskframe.sources.models import load_model, model_folder_name, save_model
-from riskframe.sources.workspace import exists, run_dir, shared_root, work_dir
+from riskframe.operators import clean, comparison, encode, metrics, models, split
+from riskframe.plans.survey import prepared_survey, survey_table
+from riskframe.sources.models import current_model, load_model, release_model, save_model, store_model
+from riskframe.sources.workspace import run_dir, shared_root, work_dir
 
 KEEP = spec.SURVEY_COLUMNS
+#: Fits that run at the same time; each keeps its training rows in the executors' memory.
+AT_ONCE = 3
 
 
 def fitting_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,12 +155,23 @@ def persist_sets(sets: DataFrame, path: str) -> DataFrame:
     return sets.sparkSession.read.parquet(path)
 
 
+def fit_all(train: DataFrame, wanted: list[tuple[str, dict]]) -> list[PipelineModel]:
+    """Fit several models on the same rows at the same time.
+
+    Boosting and forests run many small jobs one after another, which leave executors idle;
+    jobs of the other fits fill the gaps.
+    """
+    spark = train.sparkSession
+    with ThreadPoolExecutor(min(len(wanted), AT_ONCE)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(models.FITTERS[name]), train, **settings) for name, settings in wanted]
+        return [fit.result() for fit in running]
+
+
 def fit_and_score_all(sets: DataFrame, preset: str) -> tuple[dict, DataFrame]:
     """Fit the three models on the train set; score every set with each of them."""
-    train = sets.where(F.col("split") == "train")
-    fitted, scored = {}, None
+    fitted = dict(zip(models.MODELS, fit_all(sets.where(F.col("split") == "train"), [(name, {"preset": preset}) for name in models.MODELS])))
+    scored = None
     for order, name in enumerate(models.MODELS, start=1):
-        fitted[name] = models.FITTERS[name](train, preset=preset)
         rows = models.score(fitted[name], sets, keep=["split", spec.LABEL]).select(
             F.lit(name).alias("model"), F.lit(order).alias("model_order"), "split",
             F.col(spec.LABEL).cast("int").alias("label"), "prediction", "probability",
@@ -164,32 +180,35 @@ def fit_and_score_all(sets: DataFrame, preset: str) -> tuple[dict, DataFrame]:
     return fitted, scored
 
 
-def train_select_save(spark: SparkSession, data_dir: str, sets_kind: str = "random",
-                      choose_on: str = "test") -> DataFrame:
-    """Split, fit the three default models, evaluate each on every set, choose the highest
-    AUC on ``choose_on`` (ties to the earlier model), and save the winner.
+def train_and_choose(sets: DataFrame, folder: Callable[[], str], choose_on: str = "test") -> tuple[DataFrame, dict, str]:
+    """Fit the three default models and evaluate each on every set.
 
-    ``choose_on="val"`` keeps the test set out of the choice. The metrics table is
-    written beside the model folders and returned from there.
+    Returns the metrics, the fitted models by name, and the name of the model with the
+    highest AUC on ``choose_on`` (ties to the earlier model). ``folder`` names a new folder
+    at each call; sets, scores and metrics are written there.
     """
-    root = work_dir(spark, data_dir, "models")
-    sets = persist_sets(_sets_with_inputs(spark, data_dir, sets_kind),
-                        run_dir(spark, data_dir, "training"))
+    sets = persist_sets(sets, folder())
     fitted, scored = fit_and_score_all(sets, "default")
-    scored = persist_sets(scored, run_dir(spark, data_dir, "training"))
-    ev = metrics.evaluate(scored, by=["model", "model_order", "split"])
-    table = ev.select(
+    ev = metrics.evaluate(persist_sets(scored, folder()), by=["model", "model_order", "split"])
+    table = persist_sets(ev.select(
         "model", "model_order", "split", F.col("n").alias("rows"), "auc", "accuracy",
         F.col("weighted_precision").alias("precision"), F.col("weighted_recall").alias("recall"),
         F.col("weighted_f1").alias("f1"),
-    )
-    table = persist_sets(table, run_dir(spark, data_dir, "training"))
-    chosen = metrics.best_model(table, split=choose_on, model="model").first()["model"]
-    save_model(fitted[chosen], root, chosen)
-    path = os.path.join(root, "selection")
-    table = table.withColumn("chosen", F.col("model") == F.lit(chosen))
-    table.write.mode("overwrite").parquet(path)
-    return table
+    ), folder())
+    return table, fitted, metrics.best_model(table, split=choose_on, model="model").first()["model"]
+
+
+def train_select_save(spark: SparkSession, data_dir: str, sets_kind: str = "random",
+                      choose_on: str = "test") -> DataFrame:
+    """Split, fit the three default models, evaluate each on every set, choose the highest
+    AUC on ``choose_on`` (ties to the earlier model), and save the winner.
+
+    ``choose_on="val"`` keeps the test set out of the choice.
+    """
+    table, fitted, chosen = train_and_choose(_sets_with_inputs(spark, data_dir, sets_kind),
+                                             lambda: run_dir(spark, data_dir, "training"), choose_on)
+    save_model(fitted[chosen], work_dir(spark, data_dir, "models"), chosen)
+    return table.withColumn("chosen", F.col("model") == F.lit(chosen))
 
 
 def _sets_with_inputs(spark, data_dir, sets_kind: str) -> DataFrame:
@@ -220,11 +239,15 @@ def train_alternate(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_model_path(spark: SparkSession, data_dir: str) -> str:
     """Folder of the model chosen by ``train_select_save``; trains it on first use."""
     root = work_dir(spark, data_dir, "models")
-    selection = os.path.join(root, "selection")
-    if not exists(spark, selection):
+    if current_model(spark, root) is None:
         train_select_save(spark, data_dir)
-    chosen = spark.read.parquet(selection).where("chosen").select("model").first()["model"]
-    return os.path.join(root, model_folder_name(chosen))
+    return current_model(spark, root)["path"]
+
+
+def tuned_model_path(spark: SparkSession, data_dir: str) -> str | None:
+    """Folder of the model that ``tune_on_validation`` chose last; None before its first run."""
+    found = current_model(spark, work_dir(spark, data_dir, "models_tuned"))
+    return found and found["path"]
 
 
 def saved_best_model(spark, data_dir):
@@ -274,7 +297,7 @@ def tune_on_validation(spark: SparkSession, data_dir: str, candidates=CANDIDATES
     in a folder of its own. Only the chosen model ever sees the test set."""
     sets = persist_sets(_sets_with_inputs(spark, data_dir, "random"), run_dir(spark, data_dir, "tuning"))
     train = sets.where("split = 'train'")
-    fitted = [models.FITTERS[name](train, **{setting: value}) for name, setting, value in candidates]
+    fitted = fit_all(train, [(name, {setting: value}) for name, setting, value in candidates])
 
     def aucs(rows: DataFrame, numbers) -> DataFrame:
         scored = None
@@ -289,8 +312,44 @@ def tune_on_validation(spark: SparkSession, data_dir: str, candidates=CANDIDATES
     found = {(r.candidate, r.split): r.auc for r in aucs(sets.where("split != 'test'"), range(1, len(fitted) + 1)).collect()}
     best = max(range(1, len(fitted) + 1), key=lambda number: (found.get((number, "val")) or 0.0, -number))
     test = aucs(sets.where("split = 'test'"), [best]).first()
-    save_model(fitted[best - 1], work_dir(spark, data_dir, "models_tuned"), candidates[best - 1][0])
+    name, setting, value = candidates[best - 1]
+    save_model(fitted[best - 1], work_dir(spark, data_dir, "models_tuned"), name, setting=setting, value=value)
     rows = [(number, name, float(value), found.get((number, "train")), found.get((number, "val")), number == best,
              test.auc if test and number == best else None) for number, (name, _, value) in enumerate(candidates, 1)]
     return spark.createDataFrame(
         rows, "candidate int, model string, setting double, train_auc double, val_auc double, chosen boolean, test_auc double")
+
+
+def yearly_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain before each year, and release the new model only if it does better that year.
+
+    For each calendar year (UTC) of loading, except the first, the model is chosen from all
+    lines loaded before. It is tried on the year's new respondents, whom neither it nor the
+    released model has seen, and replaces the released model if its AUC there is higher.
+    Every candidate is stored as a version of its own; the pointer to the released one is
+    switched when the year is decided. Each run keeps its models in a new folder.
+    """
+    root = run_dir(spark, data_dir, "models_yearly")
+    lines = persist_sets(survey_table(spark, data_dir).withColumn("_year", F.year(F.to_utc_timestamp("loaded_ts", F.current_timezone()))),
+                         run_dir(spark, data_dir, "training"))
+    years = sorted(row[0] for row in lines.select("_year").where("_year is not null").distinct().collect())
+    rows = []
+    for year in years[1:]:
+        earlier = lines.where(F.col("_year") < year)
+        _, fitted, name = train_and_choose(split.random_split(clean.prepare(earlier.drop("_year"))), lambda: run_dir(spark, data_dir, "training"))
+        path = store_model(fitted[name], root, name)
+        new = lines.where(F.col("_year") == year).join(earlier.select("response_id").distinct(), "response_id", "left_anti")
+        trial = persist_sets(clean.prepare(new.drop("_year")), run_dir(spark, data_dir, "training"))
+        released = current_model(spark, root)
+
+        def auc(model: PipelineModel) -> float | None:
+            found = metrics.roc_auc(models.score(model, trial, keep=[spec.LABEL]), by=[], label=spec.LABEL).first()
+            return found and found["auc"]
+
+        candidate_auc, released_auc = auc(fitted[name]), auc(load_model(released["path"])) if released else None
+        better = released is None or (candidate_auc is not None and released_auc is not None and candidate_auc > released_auc)
+        if better:
+            release_model(spark, root, path, model=name, year=year)
+        rows.append((year, name, trial.count(), candidate_auc, released_auc, better, year if better else released["year"]))
+    return spark.createDataFrame(
+        rows, "year int, candidate_model string, trial_rows bigint, candidate_auc double, released_auc double, released boolean, current_year int")

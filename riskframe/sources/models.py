@@ -1,10 +1,23 @@
-"""Model folders: saving the chosen fitted pipeline and restoring it for scoring."""
+"""Model folders: saving fitted pipelines by version, and one pointer to the current one.
+
+Every save goes to a folder of its own, so a model that a job is reading is never replaced
+under it. Only when a model is stored completely is the pointer switched to it. A job that
+loads during a save, or after one that failed, therefore gets the model from before.
+"""
 
 from __future__ import annotations
 
+import json
 import os
+import uuid
+from typing import Any
 
 from pyspark.ml import PipelineModel
+from pyspark.sql import SparkSession
+
+from riskframe.sources.workspace import located
+
+_POINTERS = "current"
 
 
 def model_folder_name(name: str) -> str:
@@ -12,16 +25,56 @@ def model_folder_name(name: str) -> str:
     return "best_model_" + name.lower().replace(" ", "_")
 
 
-def save_model(model: PipelineModel, root: str, name: str) -> str:
-    """Write ``model`` to ``<root>/best_model_<name>``, replacing an older one.
+def store_model(model: PipelineModel, root: str, name: str) -> str:
+    """Write ``model`` to a new folder ``<root>/<version>/best_model_<name>`` and return its path.
 
     A failed write raises; a job must not report a model it could not store.
     """
-    path = os.path.join(root, model_folder_name(name))
-    model.write().overwrite().save(path)
+    path = os.path.join(root, f"version-{uuid.uuid4().hex}", model_folder_name(name))
+    model.write().save(path)
+    return path
+
+
+def _pointers(spark: SparkSession, root: str) -> list[str]:
+    """Names of the pointer files, oldest first."""
+    system, folder = located(spark, os.path.join(root, _POINTERS))
+    if not system.exists(folder):
+        return []
+    return sorted(name for status in system.listStatus(folder) if (name := status.getPath().getName())[0].isdigit())
+
+
+def release_model(spark: SparkSession, root: str, path: str, **facts: Any) -> None:
+    """Make the stored model at ``path`` the current one of ``root``; ``facts`` are kept with it.
+
+    The pointer is the newest of a row of numbered files. Each is written under another name
+    and renamed when complete, so there is a whole pointer at any moment. One job at a time
+    may release models of a root.
+    """
+    known = _pointers(spark, root)
+    number = int(known[-1].split(".")[0]) + 1 if known else 1
+    system, draft = located(spark, os.path.join(root, _POINTERS, f"_{uuid.uuid4().hex}"))
+    out = system.create(draft)
+    out.write(bytearray(json.dumps({"path": path, **facts}).encode()))
+    out.close()
+    if not system.rename(draft, located(spark, os.path.join(root, _POINTERS, f"{number:012d}.json"))[1]):
+        raise OSError(f"could not release {path}")
+
+
+def current_model(spark: SparkSession, root: str) -> dict[str, Any] | None:
+    """``path`` and facts of the current model, or None if none was released."""
+    known = _pointers(spark, root)
+    if not known:
+        return None
+    return json.loads(spark.read.text(os.path.join(root, _POINTERS, known[-1]), wholetext=True).first()[0])
+
+
+def save_model(model: PipelineModel, root: str, name: str, **facts: Any) -> str:
+    """Store ``model`` and make it the current one of ``root``, in place of an older one."""
+    path = store_model(model, root, name)
+    release_model(SparkSession.active(), root, path, model=name, **facts)
     return path
 
 
 def load_model(path: str) -> PipelineModel:
-    """Restore a fitted pipeline saved by ``save_model``."""
+    """Restore a fitted pipeline from its folder."""
     return PipelineModel.load(path)

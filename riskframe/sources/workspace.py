@@ -58,17 +58,17 @@ def run_dir(spark: SparkSession, data_dir: str, *parts: str) -> str:
     return work_dir(spark, data_dir, *parts, uuid.uuid4().hex)
 
 
-def _located(spark: SparkSession, path: str):
+def located(spark: SparkSession, path: str):
     """The file system (local, HDFS or object store) that holds a path, and the path on it."""
-    located = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return located.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), located
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, located = _located(spark, path)
-    return system.exists(located)
+    system, place = located(spark, path)
+    return system.exists(place)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
-    system, located = _located(spark, path)
-    return system.exists(located) and system.getFileStatus(located).isDirectory()
+    system, place = located(spark, path)
+    return system.exists(place) and system.getFileStatus(place).isDirectory()
