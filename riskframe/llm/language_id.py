@@ -7,7 +7,6 @@ temperature. Every whole text is then scored where it lies.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,7 +19,6 @@ from riskframe.llm import linear
 
 FEATURES = 1 << 16
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def ngrams(text: str, longest: int = 3) -> linear.Row:
@@ -55,7 +53,7 @@ class LanguageModel:
         def predicted(texts: pa.Array) -> pa.Array:
             langs, scores = [], []
             for text in texts.to_pylist():
-                if self.model is None or not text or not _LETTER.search(text):
+                if self.model is None or not text or not any(map(str.isalpha, text)):
                     langs.append(UNKNOWN)
                     scores.append(0.0)
                     continue
@@ -68,8 +66,8 @@ class LanguageModel:
 
 
 def _sampled(docs: DataFrame, lang_col: str, id_col: str, per_language: int) -> DataFrame:
-    """About ``per_language`` rows of each language, chosen by a hash of the id."""
-    wanted, draw = F.lit(False), F.pmod(F.xxhash64(F.lit("sample"), id_col), F.lit(1_000_000))
+    """About ``per_language`` rows of each language, chosen by a hash of id and text."""
+    wanted, draw = F.lit(False), F.pmod(F.xxhash64(F.lit("sample"), id_col, "text"), F.lit(1_000_000))
     for language, count in docs.groupBy(lang_col).count().collect():
         wanted |= (F.col(lang_col) == language) & (draw < int(1_000_000 * per_language / count) + 1)
     return docs.where(wanted)

@@ -84,10 +84,28 @@ def _shares(m: Column) -> dict[str, Column]:
 
 
 def binomial_tail(k: int, n: int, rate: float) -> float:
-    """The exact chance of at most ``k`` hits in ``n`` trials of the given rate."""
-    log = [math.lgamma(n + 1) - math.lgamma(i + 1) - math.lgamma(n - i + 1) + i * math.log(rate) + (n - i) * math.log1p(-rate)
-           for i in range(k + 1)]
-    return min(1.0, math.fsum(map(math.exp, log)))
+    """The exact chance of at most ``k`` hits in ``n`` trials of the given rate.
+
+    Terms are added from the likeliest one on and left out once they no longer change the
+    sum, so the work grows with the square root of ``n`` at most.
+    """
+    if k >= n:
+        return 1.0
+    top = min(k, int(n * rate))
+    first = math.exp(math.lgamma(n + 1) - math.lgamma(top + 1) - math.lgamma(n - top + 1) + top * math.log(rate) + (n - top) * math.log1p(-rate))
+    total = term = first
+    for i in range(top, 0, -1):
+        term *= i * (1 - rate) / ((n - i + 1) * rate)
+        total += term
+        if term < total * 1e-17:
+            break
+    term = first
+    for i in range(top, k):
+        term *= (n - i) * rate / ((i + 1) * (1 - rate))
+        total += term
+        if term < total * 1e-17:
+            break
+    return min(1.0, total)
 
 
 Cutoffs = dict[str, dict[str | None, float]]

@@ -36,6 +36,9 @@ def test_language_of_held_out_texts(invented, odd_docs):
     assert len(rows) == odd_docs.count()
     for text, predicted in rows:
         assert (predicted.lang == "und") == (not any(c.isalpha() for c in text or ""))
+    # Fractions, powers, circled and Roman numbers are no letters.
+    signs = odd_docs.limit(1).select(F.explode(F.array(*map(F.lit, ["½ ²", "① Ⅷ 12", "_-_"]))).alias("text"))
+    assert {row[0].lang for row in signs.select(model.predict(F.col("text"))).collect()} == {"und"}
     nothing = language_id.learn_languages(odd_docs.limit(0))
     assert {r[0].lang for r in odd_docs.select(nothing.predict(F.col("text"))).collect()} == {"und"}
 
@@ -93,3 +96,32 @@ def test_licence_families_are_told_from_their_neighbours(spark, invented):
     docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(texts)], "doc_id bigint, text string")
     found = {r.doc_id: {x.family for x in r.licenses} for r in license_scan.find_licenses(docs, model).collect()}
     assert [(text, found[i]) for i, (family, text) in enumerate(texts) if found[i] != {family}] == []
+
+
+QUOTED = {
+    "Licensed under GPLv3.": "gpl", "SPDX-License-Identifier: MIT": "mit", "License: Apache 2.0": "apache", "This code is MIT licensed.": "mit",
+    "Distributed under the GPL, version 2 or later.": "gpl",
+    "This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU Lesser General Public\n"
+    "License as published by the Free Software Foundation; either\nversion 2.1 of the License, or (at your option) any later version.": "lgpl",
+}
+#: Phrases that the model doesn't learn from.
+UNSEEN = ("Use of these files is allowed under the {} licence", "You may copy this text under the\n{} license", "{} licensed, see the file COPYING",
+          "Everything in this folder is covered by the {} License, unless noted", "The contents are offered to you under the {} license.")
+UNLISTED = ("Open Software License 3.0", "Sleepycat", "Ruby", "CeCILL", "NASA Open Source Agreement", "Q Public License", "Beerware", "municipal")
+
+
+def test_short_wrapped_and_unlisted_notices(spark, invented):
+    model = license_scan.learn_licenses(invented)
+
+    def families(texts):
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+        found = {r.doc_id: {x.family for x in r.licenses} for r in license_scan.find_licenses(docs, model).collect()}
+        return [found[i] for i in range(len(texts))]
+
+    assert families(list(QUOTED)) == [{family} for family in QUOTED.values()]
+    cases = [(family, phrase.format(name)) for family, names in license_scan.NAMES.items() for name in names[:2] for phrase in UNSEEN]
+    found = families([text for _, text in cases])
+    right, reported = sum(f == {family} for f, (family, _) in zip(found, cases)), sum(map(bool, found))
+    assert right >= 0.9 * len(cases) and right >= 0.95 * reported, [(text, f) for f, (family, text) in zip(found, cases) if f != {family}]
+    other = families([phrase.format(name) for name in UNLISTED for phrase in UNSEEN])
+    assert sum(map(bool, other)) <= 0.05 * len(other), other

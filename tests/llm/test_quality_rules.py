@@ -1,6 +1,8 @@
 """Text measures against a plain count, and the guarantee of certified cutoffs."""
 
+import math
 import re
+import time
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -36,6 +38,14 @@ def test_measures_match_a_plain_count(odd_docs):
 def test_binomial_tail():
     assert abs(rules.binomial_tail(1, 3, 0.5) - 0.5) < 1e-12
     assert abs(rules.binomial_tail(0, 100, 0.05) - 0.95 ** 100) < 1e-12
+    for n, rate in ((40, 0.3), (200, 0.02)):
+        chances = [math.comb(n, i) * rate**i * (1 - rate) ** (n - i) for i in range(n + 1)]
+        for k in range(n + 1):
+            assert abs(rules.binomial_tail(k, n, rate) - sum(chances[:k + 1])) < 1e-12
+    # At the mean of a billion trials, close to one half, and fast.
+    begun = time.perf_counter()
+    assert abs(rules.binomial_tail(12_500_000, 10**9, 0.0125) - 0.5) < 0.001
+    assert time.perf_counter() - begun < 1
 
 
 def labelled(spark, good, bad):
