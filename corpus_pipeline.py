@@ -16,15 +16,21 @@ from pyspark.sql import functions as F
 from riskframe.llm import language_id, packing, quality_rules, secret_scan, simhash
 from riskframe.llm.queries import tokenizer_file
 from riskframe.sources.tables import load_table
-from riskframe.sources.workspace import work_dir
+from riskframe.sources.workspace import run_dir, work_dir
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the quality rules accept, with cutoffs certified on the ``labels`` table."""
-    text, stratum = F.col("text"), F.col("lang")
-    measured = docs.select("doc_id", "lang", quality_rules.measures(text).alias("measures"))
+    """Documents that the quality rules accept, with cutoffs certified on the ``labels`` table.
+
+    Cutoffs are known only when all texts are measured, and measuring costs far more than
+    storing, so the documents are written beside their measures and filtered from there.
+    """
+    folder = run_dir(spark, data_dir, "corpus_measured")
+    docs.select(F.struct("*").alias("doc"), quality_rules.measures(F.col("text")).alias("measures")).write.parquet(folder)
+    stored = spark.read.parquet(folder)
+    measured = stored.select("doc.doc_id", "doc.lang", "measures")
     cutoffs = quality_rules.certified_cutoffs(measured, load_table(spark, data_dir, "labels"))
-    return docs.where(quality_rules.accepted(text, stratum, cutoffs))
+    return stored.where(quality_rules.verdict(F.col("measures"), F.col("doc.lang"), cutoffs)["kept"]).select("doc.*")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
