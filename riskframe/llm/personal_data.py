@@ -37,8 +37,9 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _OTHER = re.compile(r"[^0-9]+")
 _WORD = re.compile(r"\w{3,}")
-_SPANS = "array<struct<start:int,end:int,kind:int>>"
-_SPAN_TYPE = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.int32())]))
+#: Fields stand in the order in which spans are sorted.
+_SPANS = "array<struct<start:int,kind:int,end:int>>"
+_SPAN_TYPE = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())]))
 
 Span = tuple[int, int, int]
 
@@ -61,17 +62,17 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
 
 
 def identifiers(text: str) -> list[Span]:
-    """Start, end (exclusive) and kind of every identifier, in code points, in text order."""
-    spans = [(start, end, 0) for start, end in _emails(text)] if "@" in text else []
+    """Start, kind and end (exclusive) of every identifier, in code points, in text order."""
+    spans = [(start, 0, end) for start, end in _emails(text)] if "@" in text else []
     for found in _IP.finditer(text):
         if all(len(part.lstrip("0")) <= 3 and int(part[-4:]) <= 255 for part in found[0].split(".")):
-            spans.append((*found.span(), 1))
+            spans.append((found.start(), 1, found.end()))
     for kind, pattern, least, most in ((2, _CARD, 12, 19), (3, _PHONE, 9, 15)):
         for found in pattern.finditer(text):
             if found.end() - found.start() >= least:
                 digits = _OTHER.sub("", found[0])
                 if least <= len(digits) <= most and (kind == 3 or luhn(digits)):
-                    spans.append((*found.span(), kind))
+                    spans.append((found.start(), kind, found.end()))
     return sorted(spans)
 
 
@@ -82,7 +83,7 @@ def _company(text: str, spans: list[Span], reach: int) -> list[tuple[str, list[s
     words = [word for word in _WORD.finditer(text) if not _within(word.start(), word.end(), spans)]
     starts = [word.start() for word in words]
     near: dict[str, set[str]] = {}
-    for start, end, kind in spans:
+    for start, kind, end in spans:
         value = text[start:end]
         name = f"{KINDS[kind]} {value.lower() if kind < 2 else _OTHER.sub('', value)}"
         at, after = bisect_left(starts, start), bisect_left(starts, end)
@@ -93,7 +94,7 @@ def _company(text: str, spans: list[Span], reach: int) -> list[tuple[str, list[s
 def _within(start: int, end: int, spans: list[Span]) -> bool:
     """Whether a piece of text overlaps one of the sorted spans. Few spans overlap each other, and only briefly."""
     at = bisect_right(spans, (end,))
-    return any(span[1] > start for span in spans[max(0, at - 4):at])
+    return any(span[2] > start for span in spans[max(0, at - 4):at])
 
 
 def _scanned(docs: DataFrame, reach: int) -> DataFrame:
@@ -106,7 +107,7 @@ def _scanned(docs: DataFrame, reach: int) -> DataFrame:
             spans = [identifiers(text) for text in texts]
             near = [[{"identifier": name, "terms": terms} for name, terms in _company(text, found, reach)] for text, found in zip(texts, spans)]
             yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array([[dict(zip(("start", "end", "kind"), span)) for span in found] for found in spans], _SPAN_TYPE),
+                batch.column(0), pa.array([[dict(zip(("start", "kind", "end"), span)) for span in found] for found in spans], _SPAN_TYPE),
                 pa.array(near, near_type), pa.array([text if found else None for text, found in zip(texts, spans)], pa.string())],
                 ["id", "spans", "near", "text"])
 
@@ -166,7 +167,7 @@ def _term_spans(text: Column, spans: Column, terms: Column) -> Column:
             kinds = {}
             for term in terms:  # the stricter kind, if several identifiers share a term
                 kinds[term["term"]] = max(term["kind"], kinds.get(term["term"], 0))
-            found = [(span["start"], span["end"], span["kind"]) for span in found]
+            found = [(span["start"], span["kind"], span["end"]) for span in found]
             rows.append([{"start": word.start(), "end": word.end(), "kind": kinds[word[0].lower()]} for word in _WORD.finditer(text)
                          if word[0].lower() in kinds and not _within(word.start(), word.end(), found)])
         return pa.array(rows, _SPAN_TYPE)

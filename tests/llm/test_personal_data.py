@@ -32,7 +32,7 @@ def plain_spans(text):
             good = {"email": True, "ip": kind == "ip" and all(int(part) <= 255 for part in match[0].split(".")),
                     "card": 12 <= len(digits) <= 19 and passes_luhn(digits), "phone": 9 <= len(digits) <= 15}[kind]
             if good:
-                found.append((match.start(), match.end(), number))
+                found.append((match.start(), number, match.end()))
     return sorted(found)
 
 
@@ -40,6 +40,7 @@ def test_identifiers_match_plain_patterns():
     texts = [
         "write to a.b+c@mail.example.com. or x@y, @a.b@c.de @@ q@r.s_t@u.v", "東京 ü@x.yy ip 1.2.3.4.5.6.7.8 and 256.1.1.1 0001.2.3.255 1.2.3",
         "card 4111 1111 1111 1111 4111-1111-1111-1112 411111111111111 4111111111111111", "+1 (555) 010-9999 +49.30.123456 +1 ((( +12345678 +1234567890123456",
+        "+12345678901@mail.example 411111111111111@x.yy 4111111111111111@x.yy 000000000000.1.2.3",  # two kinds with one start
         "7" * 5000, "a" * 5000 + "@b.c", "+1" + " " * 3000, "", None,
     ]
     rng = random.Random(8)
