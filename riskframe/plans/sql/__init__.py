@@ -216,6 +216,19 @@ QUALIFY row_number() OVER (PARTITION BY response_id ORDER BY loaded_ts DESC, sou
                            interview_ts DESC NULLS LAST, {", ".join(c + " DESC NULLS LAST" for c in COLS)}) = 1
 """
 
+QUARTERLY_COMPACTION = """
+WITH lines AS (
+    SELECT date_trunc('quarter', loaded_ts AT TIME ZONE 'UTC')::DATE AS quarter, response_id FROM survey_responses
+), firsts AS (
+    SELECT response_id, min(quarter) AS first_quarter FROM lines GROUP BY 1
+), counted AS (
+    SELECT quarter, count(*) AS lines, count(DISTINCT response_id) FILTER (WHERE quarter = first_quarter) AS inserted,
+           count(DISTINCT response_id) FILTER (WHERE quarter > first_quarter) AS updated
+    FROM lines JOIN firsts USING (response_id) GROUP BY 1
+)
+SELECT *, sum(inserted) OVER (ORDER BY quarter) AS respondents, sum(inserted) OVER (ORDER BY quarter) AS stored_rows FROM counted
+"""
+
 REGION_POSITIVE_RATES = f"""
 SELECT coalesce(s.region, 'unknown') AS region, count(*) AS respondents, count(l.HeartDiseaseorAttack) AS labelled,
        count(*) FILTER (WHERE l.HeartDiseaseorAttack = 1) AS positives,
@@ -566,6 +579,7 @@ _BY_QUERY = {
     "positive_rate_by_feature_level": POSITIVE_RATE_BY_FEATURE_LEVEL,
     "lift_by_decile": LIFT_BY_DECILE,
     "intake_revision_changes": REVISION_CHANGES,
+    "respondent_table_compaction": QUARTERLY_COMPACTION,
 }
 
 

@@ -7,7 +7,6 @@ loads during a save, or after one that failed, therefore gets the model from bef
 
 from __future__ import annotations
 
-import json
 import os
 import uuid
 from typing import Any
@@ -15,9 +14,7 @@ from typing import Any
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
-from riskframe.sources.workspace import located
-
-_POINTERS = "current"
+from riskframe.sources import pointers
 
 
 def model_folder_name(name: str) -> str:
@@ -35,37 +32,14 @@ def store_model(model: PipelineModel, root: str, name: str) -> str:
     return path
 
 
-def _pointers(spark: SparkSession, root: str) -> list[str]:
-    """Names of the pointer files, oldest first."""
-    system, folder = located(spark, os.path.join(root, _POINTERS))
-    if not system.exists(folder):
-        return []
-    return sorted(name for status in system.listStatus(folder) if (name := status.getPath().getName())[0].isdigit())
-
-
 def release_model(spark: SparkSession, root: str, path: str, **facts: Any) -> None:
-    """Make the stored model at ``path`` the current one of ``root``; ``facts`` are kept with it.
-
-    The pointer is the newest of a row of numbered files. Each is written under another name
-    and renamed when complete, so there is a whole pointer at any moment. One job at a time
-    may release models of a root.
-    """
-    known = _pointers(spark, root)
-    number = int(known[-1].split(".")[0]) + 1 if known else 1
-    system, draft = located(spark, os.path.join(root, _POINTERS, f"_{uuid.uuid4().hex}"))
-    out = system.create(draft)
-    out.write(bytearray(json.dumps({"path": path, **facts}).encode()))
-    out.close()
-    if not system.rename(draft, located(spark, os.path.join(root, _POINTERS, f"{number:012d}.json"))[1]):
-        raise OSError(f"could not release {path}")
+    """Make the stored model at ``path`` the current one of ``root``; ``facts`` are kept with it."""
+    pointers.switch_to(spark, os.path.join(root, "current"), {"path": path, **facts})
 
 
 def current_model(spark: SparkSession, root: str) -> dict[str, Any] | None:
     """``path`` and facts of the current model, or None if none was released."""
-    known = _pointers(spark, root)
-    if not known:
-        return None
-    return json.loads(spark.read.text(os.path.join(root, _POINTERS, known[-1]), wholetext=True).first()[0])
+    return pointers.current(spark, os.path.join(root, "current"))
 
 
 def save_model(model: PipelineModel, root: str, name: str, **facts: Any) -> str:

@@ -5,15 +5,21 @@ so a batch replayed after a failure replaces its earlier attempt instead of addi
 Readers see the union of all batch folders; views such as "latest row per key" are taken
 on read (merge on read), so a batch only ever writes its own rows and never rewrites the
 table, however large it has grown.
+
+Such a log grows with every batch, and so does the work of reading it. ``compact`` folds all
+that was written into one base and starts a new, empty log behind it.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from riskframe.sources import pointers
 from riskframe.sources.workspace import exists
 
 
@@ -22,14 +28,41 @@ class BatchLog:
         self.path = path
         self.schema = schema
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(os.path.join(self.path, f"batch_id={batch_id}"))
+    @property
+    def _versions(self) -> str:
+        # Spark's readers pass over names that begin with an underscore.
+        return os.path.join(self.path, "_compacted")
+
+    def write(self, df: DataFrame, batch_id: int) -> str:
+        """Store a batch's rows and return their folder."""
+        version = pointers.current(df.sparkSession, os.path.join(self._versions, "current"))
+        folder = os.path.join(version["log"] if version else self.path, f"batch_id={batch_id}")
+        df.write.mode("overwrite").parquet(folder)
+        return folder
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """All rows written so far (without the batch id)."""
-        if not exists(spark, self.path):
-            return spark.createDataFrame([], self.schema)
-        return spark.read.schema(self.schema).parquet(self.path).select(*self.schema.fieldNames())
+        """All rows that are stored for readers now (without the batch id)."""
+        version = pointers.current(spark, os.path.join(self._versions, "current"))
+        folders = [version["base"], version["log"]] if version else [self.path]
+        rows = spark.createDataFrame([], self.schema)
+        for i, folder in enumerate(folder for folder in folders if exists(spark, folder)):
+            found = spark.read.schema(self.schema).parquet(folder).select(*self.schema.fieldNames())
+            rows = rows.unionByName(found) if i else found
+        return rows
+
+    def compact(self, spark: SparkSession, reduce: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace base and log by one new base that holds ``reduce`` of their rows.
+
+        Readers get the old rows until the new base is complete. A stop before that leaves
+        everything as it was. A batch that is written again afterwards goes to the new log,
+        so ``reduce`` must give the same rows if some are added twice. Run this in the job
+        that writes, between two batches. Folders of old versions are left to the store's
+        own rules for expiry, as a reader may still need them.
+        """
+        folder = os.path.join(self._versions, uuid.uuid4().hex)
+        version = {"base": os.path.join(folder, "base"), "log": os.path.join(folder, "log")}
+        reduce(self.read(spark)).write.parquet(version["base"])
+        pointers.switch_to(spark, os.path.join(self._versions, "current"), version)
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:

@@ -5,17 +5,20 @@ Each micro-batch is first reduced to its own latest row per key, inside the batc
 appended to a batch log. The current table is the latest row per key over the whole log.
 Because "latest" is decided by the rows' own values (load time and file, or revision)
 and not by arrival, batches may be processed in any order and replayed any number of
-times with the same result.
+times with the same result. Compacting the log keeps the table small and quick to read.
 """
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskframe.operators.latest import current_form, latest_response
 from riskframe.sources import survey as schemas
-from riskframe.sources.tables import stream_table
-from riskframe.sources.workspace import work_dir
+from riskframe.sources.tables import load_table, stream_table
+from riskframe.sources.workspace import run_dir, work_dir
 from riskframe.streaming.batch_log import BatchLog, run_until_caught_up, start_batches
 
 
@@ -47,6 +50,37 @@ def survey_load_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return respondent_table(spark, f"{base}/table")
 
 
+def _quarter_bounds(first: datetime.date) -> tuple[datetime.datetime, datetime.datetime]:
+    """Begin and end (exclusive) of the UTC quarter that starts on ``first``."""
+    begin = datetime.datetime(first.year, first.month, 1, tzinfo=datetime.timezone.utc)
+    return begin, begin.replace(year=first.year + first.month // 10, month=(first.month + 2) % 12 + 1)
+
+
+def quarterly_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge survey lines quarter by quarter (of loading, UTC) into a respondent table, and
+    compact it after each quarter.
+
+    One row per quarter: delivered lines, respondents that are new or updated, and the rows
+    that readers get and that are stored for them. Each run builds a table of its own.
+    """
+    log = respondent_log(run_dir(spark, data_dir, "respondents_by_quarter"))
+    lines = load_table(spark, data_dir, "survey_responses", schemas.SURVEY_SCHEMA)
+    quarter = F.trunc(F.to_utc_timestamp("loaded_ts", F.current_timezone()), "quarter")
+    delivered = lines.where("loaded_ts is not null").groupBy(quarter.alias("quarter")).count().sort("quarter").collect()
+    rows = []
+    for number, (first, count) in enumerate(delivered):
+        begin, end = _quarter_bounds(first)
+        known = log.read(spark).select("response_id")
+        folder = log.write(latest_response(lines.where((F.col("loaded_ts") >= begin) & (F.col("loaded_ts") < end))), number)
+        merged = spark.read.parquet(folder)
+        inserted = merged.join(known, "response_id", "left_anti").count()
+        updated = merged.count() - inserted
+        log.compact(spark, latest_response)
+        rows.append((first, count, inserted, updated, latest_response(log.read(spark)).count(), log.read(spark).count()))
+    return spark.createDataFrame(
+        rows, "quarter date, lines bigint, inserted bigint, updated bigint, respondents bigint, stored_rows bigint")
+
+
 def form_log(root: str) -> BatchLog:
     return BatchLog(root, schemas.INTAKE_SCHEMA)
 
