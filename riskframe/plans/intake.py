@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from riskframe import spec
 from riskframe.functions import intake as rules
 from riskframe.functions.features import bmi_category
-from riskframe.operators import comparison, intake
-from riskframe.operators.latest import current_form
+from riskframe.operators import clean, comparison, intake, peers, reasons
+from riskframe.operators.latest import current_form, latest_response
 from riskframe.sources import survey as schemas
 from riskframe.sources.models import load_model
 from riskframe.sources.tables import load_table
@@ -133,3 +133,22 @@ def training_shift(spark, data_dir):
     shift = comparison.level_shift(prepared_survey(spark, data_dir), forms, levels)
     return shift.select("input", F.col("old_levels").alias("survey_levels"), F.col("new_levels").alias("intake_levels"),
                         F.col("added_levels").alias("new_levels"), "lost_levels", "distance")
+
+
+def risk_reasons(spark, data_dir):
+    """What each person's age, sex, weight, conditions, poor-health days and habits add to or
+    take from their risk, by the logistic regression of the training job."""
+    from riskframe.plans.training import logistic_on_train_set
+
+    model, train = logistic_on_train_set(spark, data_dir)
+    forms = intake.intake_features(current_form(intake_table(spark, data_dir)))
+    return reasons.risk_reasons(model, train, forms, "form_id")
+
+
+def similar_respondents(spark, data_dir):
+    """How many surveyed people like each person have heart disease, as evidence beside the model's risk."""
+    from riskframe.plans.survey import survey_table
+
+    respondents = clean.filter_range(clean.drop_missing(latest_response(survey_table(spark, data_dir))))
+    forms = intake.encode_intake(current_form(intake_table(spark, data_dir)).where(rules.is_valid()))
+    return peers.similar_respondents(forms, respondents, "form_id")

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from riskframe.functions import intake as rules
 from riskframe.functions.features import age_band
-from riskframe.operators import comparison, metrics
+from riskframe.operators import calibration, comparison, metrics
 from riskframe.operators.latest import latest_response
 from riskframe.sources import survey as schemas
+from riskframe.sources.models import load_model, save_model
 from riskframe.sources.tables import load_table
+from riskframe.sources.workspace import work_dir
 
 
 def scores_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,3 +147,16 @@ def subgroup_errors(spark, data_dir):
 def auc_leads(spark, data_dir):
     """Whether one model's lead in test AUC over another is more than chance."""
     return comparison.auc_leads(scores_table(spark, data_dir).where(F.col("split") == "test"))
+
+
+def recalibrated_scores(spark, data_dir):
+    """Logged probabilities corrected to the rates observed on the validation set, and their tier.
+
+    The curves are saved, and the newest ones are applied from there; ``load_model`` restores
+    them for scores that are logged later.
+    """
+    logged = scores_table(spark, data_dir)
+    curves = calibration.fit_curves(logged.where("split = 'val'"))
+    path = save_model(curves, work_dir(spark, data_dir, "calibration"), "Calibration Curves")
+    found = load_model(path).transform(logged.select("response_id", "model_name", "probability"))
+    return found.select("response_id", "model_name", "probability", "calibrated", rules.risk_tier("calibrated").alias("calibrated_tier"))

@@ -1,6 +1,5 @@
 """Reference SQL (DuckDB dialect) stating what the jobs compute, over the raw tables
-registered as views ``survey_responses``, ``intake_forms``, ``model_scores`` and
-``survey_sites``. Tests run each statement and compare it with the Spark job.
+registered as views under their names. Tests run each statement and compare it with the Spark job.
 
 Statements are written independently of the Spark code: plain CASE expressions, window
 functions and ``quantile_cont`` instead of the library's column helpers.
@@ -516,6 +515,75 @@ SELECT form_id, from_revision, revision AS to_revision,
 FROM paired WHERE from_revision IS NOT NULL
 """
 
+#: Respondents with a known group and a listed home area.
+_AT_HOME = f"""
+SELECT l.response_id, l.HeartDiseaseorAttack AS label, l.Age::INTEGER AS age_code, l.Sex::INTEGER AS sex, a.area_id, a.region
+FROM ({LATEST_RESPONSES}) l
+JOIN (SELECT response_id, area_id FROM home_areas WHERE area_id IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY response_id ORDER BY reported_ts DESC, area_id DESC) = 1) h USING (response_id)
+JOIN postcode_areas a USING (area_id)
+WHERE l.Sex IN (0, 1) AND l.Age IN (1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11, 12, 13)
+"""
+
+AREA_DISEASE_RATES = f"""
+WITH people AS (
+    SELECT * FROM ({_AT_HOME}) WHERE label IN (0, 1)
+), rates AS (
+    SELECT age_code, sex, avg(label) AS r FROM people GROUP BY ALL
+), surveyed AS (
+    SELECT area_id, count(*) AS respondents, sum(label)::BIGINT AS positives, sum(r) AS expected, sum(r * (1 - r)) AS chance
+    FROM people JOIN rates USING (age_code, sex) GROUP BY 1
+), living AS (
+    SELECT area_id, sum(persons) AS residents, sum(persons * coalesce(r, 0)) AS expected_cases
+    FROM area_population LEFT JOIN rates USING (age_code, sex) GROUP BY 1
+)
+SELECT area_id, area_name, region, coalesce(respondents, 0) AS respondents, coalesce(positives, 0) AS positives, coalesce(expected, 0) AS expected,
+       CASE WHEN expected > 0 THEN positives / expected END AS ratio,
+       CASE WHEN chance > 0 THEN (positives - expected) / sqrt(chance) END AS z,
+       coalesce(residents, 0) AS residents, coalesce(expected_cases, 0) AS expected_cases
+FROM postcode_areas LEFT JOIN surveyed USING (area_id) LEFT JOIN living USING (area_id)
+"""
+
+_PUBLISHED = [c for c in COLS if c not in ("BMI", "Sex", "Age")]
+
+PUBLIC_USE_FILE = f"""
+WITH people AS (
+    SELECT coalesce(s.region, 'unknown') AS region, {AGE_GROUP_EXPR} AS AgeGroup, Sex, {BMI_CATEGORY_EXPR} AS BMI_Category, {", ".join(_PUBLISHED)}
+    FROM ({LATEST_RESPONSES}) l LEFT JOIN survey_sites s USING (site_code)
+), coarser AS (
+    SELECT * REPLACE (CASE WHEN count(*) OVER (PARTITION BY region, AgeGroup, Sex, BMI_Category) < 11 THEN '*' ELSE region END AS region) FROM people
+)
+SELECT * FROM coarser QUALIFY count(*) OVER (PARTITION BY region, AgeGroup, Sex, BMI_Category) >= 11
+"""
+
+_LIKE_3 = f"{AGE_BAND_EXPR} AS band, Sex AS sex"
+_LIKE_2 = f"Age AS age, Sex AS sex, {BMI_CATEGORY_EXPR} AS weight, HighBP AS bp, HighChol AS chol, Stroke AS stroke, Diabetes > 0 AS diabetes"
+_LIKE_1 = f"{_LIKE_2}, Smoker AS smoker, HvyAlcoholConsump AS alcohol, PhysActivity AS active, Fruits AS fruits, Veggies AS veggies"
+
+SIMILAR_RESPONDENTS = f"""
+WITH people AS (
+    SELECT * FROM ({LATEST_RESPONSES}) WHERE {NO_MISSING} AND {IN_RANGE}
+), forms AS (
+    SELECT e.* FROM ({ENCODED_FORMS}) e JOIN ({VALIDATED_FORMS}) v USING (form_id, revision)
+    WHERE is_valid AND revision = (SELECT max(revision) FROM intake_forms i WHERE i.form_id = e.form_id)
+), alike AS (
+    SELECT form_id, 1 AS level, count(p.label) AS matched, count(*) FILTER (WHERE p.label = 1) AS positives
+    FROM (SELECT form_id, {_LIKE_1} FROM forms) f LEFT JOIN (SELECT HeartDiseaseorAttack AS label, {_LIKE_1} FROM people) p USING (age, sex, weight, bp, chol, stroke, diabetes, smoker, alcohol, active, fruits, veggies)
+    GROUP BY 1
+    UNION ALL
+    SELECT form_id, 2 AS level, count(p.label) AS matched, count(*) FILTER (WHERE p.label = 1) AS positives
+    FROM (SELECT form_id, {_LIKE_2} FROM forms) f LEFT JOIN (SELECT HeartDiseaseorAttack AS label, {_LIKE_2} FROM people) p USING (age, sex, weight, bp, chol, stroke, diabetes)
+    GROUP BY 1
+    UNION ALL
+    SELECT form_id, 3 AS level, count(p.label) AS matched, count(*) FILTER (WHERE p.label = 1) AS positives
+    FROM (SELECT form_id, {_LIKE_3} FROM forms) f LEFT JOIN (SELECT HeartDiseaseorAttack AS label, {_LIKE_3} FROM people) p USING (band, sex)
+    GROUP BY 1
+)
+SELECT form_id, level AS match_level, matched, positives, CASE WHEN matched > 0 THEN positives / matched END AS positive_rate
+FROM alike WHERE level = 3 OR matched >= 50
+QUALIFY row_number() OVER (PARTITION BY form_id ORDER BY level) = 1
+"""
+
 _BY_QUERY = {
     "general_health_label": GENERAL_HEALTH_LABELS,
     "bmi_category": BMI_CATEGORIES,
@@ -580,6 +648,9 @@ _BY_QUERY = {
     "lift_by_decile": LIFT_BY_DECILE,
     "intake_revision_changes": REVISION_CHANGES,
     "respondent_table_compaction": QUARTERLY_COMPACTION,
+    "area_disease_rates": AREA_DISEASE_RATES,
+    "public_use_file": PUBLIC_USE_FILE,
+    "similar_respondents": SIMILAR_RESPONDENTS,
 }
 
 

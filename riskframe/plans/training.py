@@ -219,6 +219,12 @@ def _sets_with_inputs(spark, data_dir, sets_kind: str) -> DataFrame:
     return split.stratified_split(prepared)
 
 
+def logistic_on_train_set(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, DataFrame]:
+    """The logistic regression that ``train_select_save`` fits, whether chosen or not, and its training rows."""
+    train = persist_sets(_sets_with_inputs(spark, data_dir, "random"), run_dir(spark, data_dir, "training")).where("split = 'train'")
+    return models.fit_logistic(train), train
+
+
 def train_alternate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stratified sets and the alternate settings; test metrics of class 1; the boosted
     model is saved whatever the scores."""

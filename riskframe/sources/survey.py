@@ -60,6 +60,31 @@ SITES_SCHEMA = T.StructType(
     ]
 )
 
+HOME_AREAS_SCHEMA = T.StructType(
+    [
+        T.StructField("response_id", T.LongType()),
+        T.StructField("area_id", T.LongType()),
+        T.StructField("reported_ts", T.TimestampType()),
+    ]
+)
+
+AREAS_SCHEMA = T.StructType(
+    [
+        T.StructField("area_id", T.LongType()),
+        T.StructField("area_name", T.StringType()),
+        T.StructField("region", T.StringType()),
+    ]
+)
+
+POPULATION_SCHEMA = T.StructType(
+    [
+        T.StructField("area_id", T.LongType()),
+        T.StructField("age_code", T.IntegerType()),
+        T.StructField("sex", T.IntegerType()),
+        T.StructField("persons", T.LongType()),
+    ]
+)
+
 # The cleaned table: 18 answers and the 11 derived columns.
 PREPARED_SCHEMA = T.StructType(
     [T.StructField(c, T.DoubleType()) for c in spec.SURVEY_COLUMNS]

@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("survey_responses", "intake_forms", "model_scores", "survey_sites")
+TABLES = ("survey_responses", "intake_forms", "model_scores", "survey_sites", "home_areas", "postcode_areas", "area_population")
 
 
 def duck_connection(data_dir: str) -> duckdb.DuckDBPyConnection:

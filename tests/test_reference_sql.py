@@ -3,7 +3,7 @@ tables and on the copy with nulls, repeated rows and repeated keys."""
 
 import pytest
 
-from riskframe.plans import intake, scores, sql, survey, training
+from riskframe.plans import intake, population, scores, sql, survey, training
 from riskframe.streaming import intake as intake_streams
 from riskframe.streaming import survey_clean, upserts
 from tests.frames import differences, duck_connection
@@ -71,6 +71,9 @@ CASES = [
     (survey.positive_rate_by_feature_level, sql.POSITIVE_RATE_BY_FEATURE_LEVEL),
     (scores.lift_by_decile, sql.LIFT_BY_DECILE),
     (intake.revision_changes, sql.REVISION_CHANGES),
+    (intake.similar_respondents, sql.SIMILAR_RESPONDENTS),
+    (population.area_disease_rates, sql.AREA_DISEASE_RATES),
+    (population.public_use_file, sql.PUBLIC_USE_FILE),
 ]
 
 
