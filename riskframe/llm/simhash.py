@@ -6,9 +6,11 @@ text's word shingles, repeats included. Fingerprints link if they differ in few
 Candidates come from a ring of segments. If two fingerprints differ in at most d bits over
 m segments, then from some segment on, every chain of l consecutive segments differs in at
 most l * d / m bits (the pigeonring principle). With m = d + 1 the first segment of that
-chain is equal and the second differs in at most one bit, so one of its halves is equal
-too. An equal segment with an equal half behind it is the key under which fingerprints
-meet; longer chains are checked there, before all 64 bits are compared.
+chain is equal, the second differs in at most one bit, and the second and third together in
+at most two. So either the second is equal too, or one half of it and one half of the third
+are. The equal parts are the key under which fingerprints meet: about 25 bits for a distance
+of 4, so that few others share it in a table of billions. Longer chains are checked there,
+before all 64 bits are compared.
 
 Equal fingerprints count once. Only the links that join the parts of a bucket leave its
 task, and a bucket with many fingerprints is compared in blocks by many tasks.
@@ -29,6 +31,7 @@ from riskframe.llm.components import connected_components
 from riskframe.sources.workspace import shared_root
 
 BITS = 64
+KEYS_A_SEGMENT = 5
 
 
 def text_fingerprint(text: bytes | None, shingle: int = 4) -> int:
@@ -74,12 +77,17 @@ def chain_keys(value: Column, distance: int) -> Column:
     def bits(first: int, width: int) -> Column:
         return F.shiftrightunsigned(value, first).bitwiseAND(F.lit((1 << width) - 1))
 
+    def halves(first: int, width: int) -> list[tuple[int, int]]:
+        return [(first, width // 2), (first + width // 2, width - width // 2)]
+
     ring, keys = segments(distance), []
     for i, (first, width) in enumerate(ring):
-        after, long = ring[(i + 1) % len(ring)]
-        for half, (start, part) in enumerate(((after, long // 2), (after + long // 2, long - long // 2))):
-            keys.append(F.shiftleft(F.shiftleft(bits(first, width), part).bitwiseOR(bits(start, part)), 8)
-                        .bitwiseOR(F.lit(2 * i + half)))
+        second, third = (halves(*ring[(i + step) % len(ring)]) for step in (1, 2))
+        for parts in [second, *itertools.product(second, third)]:
+            key = bits(first, width)
+            for part in parts:
+                key = F.shiftleft(key, part[1]).bitwiseOR(bits(*part))
+            keys.append(F.shiftleft(key, 8).bitwiseOR(F.lit(len(keys))))
     return F.array(*keys)
 
 
@@ -98,7 +106,7 @@ def link_runs(keys: np.ndarray, blocks: np.ndarray, values: np.ndarray,
     at the first chain from its equal segment on that exceeds its budget.
     """
     masks, forest = chain_masks(distance), Forest(len(keys))
-    start = (keys & 255) // 2
+    start = (keys & 255) // KEYS_A_SEGMENT
     at, step = np.arange(len(keys)), 0
     while len(at):
         step += 1
