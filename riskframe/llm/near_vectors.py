@@ -83,7 +83,9 @@ def tile_links(members: DataFrame, axes: np.ndarray, edges: np.ndarray, threshol
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = unit_rows(batch["v"]) @ axes
-            tile = np.searchsorted(edges, rows[:, 0])
+            # Edges repeat where many vectors share a value; these are dealt to all tiles that end there.
+            tile, most = (np.searchsorted(edges, rows[:, 0], side) for side in ("left", "right"))
+            tile += batch["id"].to_numpy() % (most - tile + 1)
             for other in range(len(edges) + 1):
                 at = np.nonzero((first[tile] <= other) & (other <= last[tile]))[0]
                 if len(at):
@@ -125,17 +127,21 @@ def leading_edges(members: DataFrame, axes: np.ndarray, tiles: int) -> np.ndarra
     if tiles < 2:
         return np.empty(0)
     cuts = F.percentile_approx("x", [i / tiles for i in range(1, tiles)], 100 * tiles)
-    return np.unique(members.select("v").mapInArrow(leading, "x double").agg(cuts).first()[0])
+    return np.array(members.select("v").mapInArrow(leading, "x double").agg(cuts).first()[0])
 
 
 def near_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", threshold: float = 0.95,
-                 tile_rows: int = 4096) -> DataFrame:
+                 tile_bytes: int = 16 << 20, least_tiles: int = 8) -> DataFrame:
     """``id_col``, ``n_links`` (other vectors with a cosine of at least ``threshold``) and
     ``component_id`` (smallest id reachable over links) of each row.
 
     A vector links with nothing if it is null or zero, holds null or non-finite components,
     or has a null id. Only vectors of equal length are compared. Repeated rows count as
     vectors of their own. An empty table gives no rows; other columns are ignored.
+
+    A task holds two tiles of ``tile_bytes``. Each vector is copied once for every tile it may
+    have links in, so larger tiles mean less to shuffle; ``least_tiles`` keeps tasks busy
+    where the table is small.
     """
     shared_root(table.sparkSession)
     rows = table.select(F.col(id_col).cast("bigint").alias("id"), F.col(vector_col).cast("array<double>").alias("v"))
@@ -150,7 +156,7 @@ def near_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "em
     for dims, count in members.groupBy(F.size("v")).count().where("count > 1").collect():
         alike = members.where(F.size("v") == dims)
         axes = principal_axes(alike, dims)
-        edges = leading_edges(alike, axes, -(-count // tile_rows))
+        edges = leading_edges(alike, axes, min(count, max(least_tiles, -(-count * dims * 8 // tile_bytes))))
         links = links.union(tile_links(alike.select("id", "copies", "v"), axes, edges, threshold))
     links = links.checkpoint()
     groups = connected_components(links.select("id", "root"))

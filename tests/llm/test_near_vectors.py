@@ -24,8 +24,8 @@ def test_links_match_brute_force_over_tiles(spark):
     ids = rng.permutation(len(vectors)).tolist()
     table = spark.createDataFrame([(i, v.tolist()) for i, v in zip(ids, vectors)], "vec_id bigint, embedding array<double>")
     expected = brute_force(ids, vectors, 0.95)
-    for rows in (60, 4096):
-        found = near_vectors.near_vectors(table.repartition(3), tile_rows=rows).collect()
+    for size in (60 * 16 * 8, 1 << 20):
+        found = near_vectors.near_vectors(table.repartition(3), tile_bytes=size).collect()
         assert {r.vec_id: (r.n_links, r.component_id) for r in found} == expected and len(found) == len(ids)
 
 
@@ -45,3 +45,13 @@ def test_vectors_of_each_length_meet_their_like(spark):
     rows = [(1, [1.0, 0.0, 0.0]), (2, [0.0, 1.0, 0.0]), (3, [0.0, 2.0, 0.0]), (4, [1.0, 0.0]), (5, [1.0, 0.0]), (6, [1.0, 0.01]), (7, [1.0])]
     found = near_vectors.near_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")).collect()
     assert sorted(map(tuple, found)) == [(1, 0, 1), (2, 1, 2), (3, 1, 2), (4, 2, 4), (5, 2, 4), (6, 2, 4), (7, 0, 7)]
+
+
+def test_vectors_that_share_their_leading_value(spark):
+    """Plain directions, each slightly bent, have a few values on the first axis; no tile may take them all."""
+    rng = np.random.default_rng(4)
+    vectors = np.eye(6)[rng.integers(0, 6, 300)] * rng.uniform(1, 9, (300, 1))
+    vectors[::3, 5] += 0.2
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    found = near_vectors.near_vectors(table, threshold=0.99, tile_bytes=10 * 6 * 8).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == brute_force(range(300), vectors, 0.99)
