@@ -82,10 +82,12 @@ def learn_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "la
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [ngrams(text) for text in batch["text"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["lang"], pa.array([i for i, _ in rows], pa.list_(pa.int32())),
-                                              pa.array([c for _, c in rows], pa.list_(pa.int32()))], ["lang", "index", "counts"])
+            yield pa.RecordBatch.from_arrays([batch["place"], batch["lang"], pa.array([i for i, _ in rows], pa.list_(pa.int32())),
+                                              pa.array([c for _, c in rows], pa.list_(pa.int32()))], ["place", "lang", "index", "counts"])
 
-    sample = _sampled(known, "lang", "id", per_language).mapInArrow(grams, "lang string, index array<int>, counts array<int>").toArrow()
+    # Training depends on the order of the rows, which Spark doesn't promise.
+    sample = _sampled(known, "lang", "id", per_language).withColumn("place", F.xxhash64("id", "text"))
+    sample = sample.mapInArrow(grams, "place bigint, lang string, index array<int>, counts array<int>").toArrow().sort_by("place")
     rows = [(index.values.to_numpy(), counts.values.to_numpy()) for index, counts in zip(sample["index"], sample["counts"])]
     languages = sorted(set(sample["lang"].to_pylist()))
     if not languages:

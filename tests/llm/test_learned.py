@@ -125,3 +125,10 @@ def test_short_wrapped_and_unlisted_notices(spark, invented):
     assert right >= 0.9 * len(cases) and right >= 0.95 * reported, [(text, f) for f, (family, text) in zip(found, cases) if f != {family}]
     other = families([phrase.format(name) for name in UNLISTED for phrase in UNSEEN])
     assert sum(map(bool, other)) <= 0.05 * len(other), other
+
+
+def test_languages_are_learned_alike_from_rows_in_any_order(spark):
+    rows = [(i, word * (1 + i % 7) + f" {i}", lang) for i in range(60) for word, lang in (("the cat and ", "en"), ("der Hund und ", "de"))]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    first, second = (language_id.learn_languages(docs).model for docs in (table.repartition(5, "text"), table.orderBy(F.desc("doc_id"))))
+    assert (first.weights == second.weights).all() and first.temperature == second.temperature
