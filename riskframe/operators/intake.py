@@ -78,8 +78,9 @@ def intake_features(df: DataFrame) -> DataFrame:
     return model_inputs(valid.select(*KEY, *[v.alias(k) for k, v in enc.items()]), KEY)
 
 
-def assess(model: PipelineModel, df: DataFrame) -> DataFrame:
-    """Score every submission: validity, reasons, class, probability, verdict and tier.
+def assess(model: PipelineModel, df: DataFrame, keep=()) -> DataFrame:
+    """Score every submission: validity, reasons, class, probability, verdict and tier, and
+    the submission's columns named in ``keep``.
 
     Only valid rows reach the model (its assembler rejects missing inputs); invalid rows
     are put back with NULL scores, and no default answer is ever filled in. The model is
@@ -89,7 +90,7 @@ def assess(model: PipelineModel, df: DataFrame) -> DataFrame:
         "*", rules.is_valid().alias("is_valid"), rules.invalid_fields().alias("invalid_fields")
     )
     enc = rules.encoded_answers()
-    flags = ["is_valid", "invalid_fields"]
+    flags = ["is_valid", "invalid_fields", *keep]
     valid = model_inputs(subs.where("is_valid").select(*KEY, *flags, *[v.alias(k) for k, v in enc.items()]), KEY + flags)
     valid_rows = score(model, valid, keep=KEY + flags).select(
         *KEY, *flags, "prediction", "probability",

@@ -94,15 +94,11 @@ def result_pages(spark, data_dir):
 
 def score_drift(spark, data_dir):
     """Per week of submission and channel, the share of valid scored forms in each risk
-    tier, to watch the scored population drift away from the training survey.
-
-    The scored table and the submissions are both keyed by ``(form_id, revision)``, a
-    unique key, so the join adds no skew whatever the channel mix.
-    """
-    scored = score_intake_batch(spark, data_dir)
-    context = intake.distinct_submissions(intake_table(spark, data_dir)).select(
-        *intake.KEY, "channel", "submitted_ts")
-    return intake.weekly_tier_shares(scored.join(context, intake.KEY))
+    tier, to watch the scored population drift away from the training survey."""
+    from riskframe.plans.training import best_model_path
+
+    model = load_model(best_model_path(spark, data_dir))
+    return intake.weekly_tier_shares(intake.assess(model, intake_table(spark, data_dir), keep=["channel", "submitted_ts"]))
 
 
 def loaded_model_scores(spark, data_dir):
