@@ -38,16 +38,24 @@ def style(raw: bytes, words: list[bytes]) -> np.ndarray:
     return 4 * np.sqrt(np.concatenate([shares, extra]))
 
 
+def description(text: bytes | None) -> tuple[np.ndarray, set[bytes]]:
+    """The style of a text and its distinct words."""
+    words = (text or b"").translate(PLAIN).split()
+    return style(text or b"", words), set(words)
+
+
 @dataclass
 class ContentView:
     """Style of the text, and which words of the learned vocabulary it holds."""
 
     vocabulary: dict[bytes, int] = field(default_factory=dict)
 
-    def row(self, text: bytes | None, words: list[bytes] | None = None) -> linear.Row:
-        words = (text or b"").translate(PLAIN).split() if words is None else words
-        known = sorted({self.vocabulary[word] for word in set(words) & self.vocabulary.keys()})
-        return (np.array([*range(STYLE), *known]), np.concatenate([style(text or b"", words), np.ones(len(known))]))
+    def row(self, text: bytes | None) -> linear.Row:
+        return self.described(*description(text))
+
+    def described(self, marks: np.ndarray, words: set[bytes]) -> linear.Row:
+        known = sorted(self.vocabulary[word] for word in self.vocabulary.keys() & words)
+        return np.array([*range(STYLE), *known]), np.concatenate([marks, np.ones(len(known))])
 
 
 def metadata_row(lang: str | None, source: str | None, chars: int | None) -> linear.Row:
@@ -150,8 +158,21 @@ def surest(docs: DataFrame, labelled: DataFrame, odds: Callable[..., float], col
     return {row["key"]: int(row["odds"] > 0) for row in found.orderBy(F.desc(F.abs("odds")), "key").limit(count).collect()}
 
 
-def _split(row: dict) -> dict:
-    return row | {"words": (row["text"] or b"").translate(PLAIN).split()}
+def _described(docs: DataFrame) -> list[dict]:
+    """``key``, metadata, ``good``, ``style`` and distinct ``words`` of a few documents, in a
+    fixed order. Texts are read in the tasks and stay there."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            *others, texts = batch.columns
+            found = [description(text) for text in texts.to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [*others, pa.array([marks for marks, _ in found], pa.list_(pa.float64())), pa.array([sorted(words) for _, words in found], pa.list_(pa.binary()))],
+                ["key", "lang", "source", "n_chars", "good", "style", "words"])
+
+    kinds = "key bigint, lang string, source string, n_chars bigint, good int, style array<double>, words array<binary>"
+    rows = docs.select("key", "lang", "source", "n_chars", "good", "text").mapInArrow(describe, kinds).toArrow().to_pylist()
+    return sorted((row | {"words": set(row["words"])} for row in rows), key=lambda row: (row["key"], row["style"]))
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame, labelled_rows: int = 3000, rounds: int = 3, exchanged: int = 300,
@@ -168,19 +189,20 @@ def learn_quality(docs: DataFrame, labels: DataFrame, labelled_rows: int = 3000,
     share = int(1_000_000 * labelled_rows / max(1, marks.count())) + 1
     drawn = F.pmod(F.xxhash64(F.lit("sample"), F.col("doc_id").cast("bigint")), F.lit(1_000_000)) < share
     docs = _columns(docs)
-    sample = [_split(row) for row in docs.where(drawn).join(marks.where(drawn), "doc_id").drop("doc_id").toArrow().to_pylist()]
+    # Without the text, so that the metadata view needs no text at all.
+    docs = docs.withColumn("key", F.xxhash64("doc_id", "lang", "source", "n_chars"))
+    sample = _described(docs.where(drawn).join(marks.where(drawn), "doc_id"))
     marked = np.array([row["good"] for row in sample])
     if not {0, 1} <= set(marked.tolist()):
         return QualityModel(ContentView())
     held = np.random.default_rng(1).random(len(sample)) < 0.25
     share = float(np.clip(marked.mean(), 0.01, 0.99))
 
-    docs = docs.withColumn("key", F.xxhash64(*docs.columns))
     passed: dict[int, dict] = {}  # unlabelled documents that a view was taught, by key
     taught: dict[str, dict[int, int]] = {"content": {}, "metadata": {}}
 
     def learn() -> QualityModel:
-        seen = Counter(word for row in [*sample, *passed.values()] for word in set(row["words"]))
+        seen = Counter(word for row in [*sample, *passed.values()] for word in row["words"])
         often = sorted(word for word, n in seen.items() if n >= 5)
         words = ContentView({word: STYLE + i for i, word in enumerate(often)})
 
@@ -190,7 +212,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, labelled_rows: int = 3000,
             return View.learn([rows[i] for i in np.nonzero(~held)[0]] + more, np.array([*marked[~held], *taught[name].values()], int), size,
                               [rows[i] for i in np.nonzero(held)[0]], marked[held])
 
-        return QualityModel(words, view("content", lambda row: words.row(row["text"], row["words"]), STYLE + len(often)),
+        return QualityModel(words, view("content", lambda row: words.described(row["style"], row["words"]), STYLE + len(often)),
                             view("metadata", lambda row: metadata_row(row["lang"], row["source"], row["n_chars"]), META),
                             float(np.log(share / (1 - share))))
 
@@ -201,6 +223,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, labelled_rows: int = 3000,
         taught["metadata"] |= by_content
         taught["content"] |= by_metadata
         new = [key for key in by_content | by_metadata if key not in passed]
-        rows = docs.drop("doc_id").where(F.col("key").isin(new)).dropDuplicates(["key"]).toArrow().to_pylist() if new else []
-        passed |= {row["key"]: _split(row) for row in rows}
+        if new:
+            rows = docs.where(F.col("key").isin(new)).dropDuplicates(["key"]).withColumn("good", F.lit(None).cast("int"))
+            passed |= {row["key"]: row for row in _described(rows)}
     return learn()

@@ -57,8 +57,15 @@ def test_quality_of_unlabelled_documents(invented, odd_docs):
 
 
 def test_few_labels_do_not_bring_the_whole_table_to_the_driver(invented, monkeypatch):
-    seen, style = set(), cotraining.style
-    monkeypatch.setattr(cotraining, "style", lambda raw, words: seen.add(raw) or style(raw, words))
+    seen, described = set(), cotraining._described
+
+    def noted(docs):
+        rows = described(docs)
+        assert all("text" not in row for row in rows)
+        seen.update(row["key"] for row in rows)
+        return rows
+
+    monkeypatch.setattr(cotraining, "_described", noted)
     cotraining.learn_quality(invented.drop("quality", "toxic"), invented.where("doc_id < 200").select("doc_id", "quality", "toxic"),
                              rounds=2, exchanged=20)
     assert 200 < len(seen) <= 200 + 2 * 2 * 20
