@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from itertools import repeat
 from operator import eq
 from zlib import crc32
 
@@ -54,8 +55,9 @@ class ContentView:
         return self.described(*description(text))
 
     def described(self, marks: np.ndarray, words: set[bytes]) -> linear.Row:
-        known = sorted(self.vocabulary[word] for word in self.vocabulary.keys() & words)
-        return np.array([*range(STYLE), *known]), np.concatenate([marks, np.ones(len(known))])
+        known = np.fromiter(map(self.vocabulary.get, words, repeat(-1)), np.int64, len(words))
+        known = np.sort(known[known >= 0])
+        return np.concatenate([np.arange(STYLE), known]), np.concatenate([marks, np.ones(len(known))])
 
 
 def metadata_row(lang: str | None, source: str | None, chars: int | None) -> linear.Row:
