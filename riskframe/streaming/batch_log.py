@@ -20,13 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from riskframe.sources import pointers
-from riskframe.sources.workspace import exists
+from riskframe.sources.workspace import exists, located
 
 
 class BatchLog:
     def __init__(self, path: str, schema):
         self.path = path
         self.schema = schema
+        self._written: list[str] = []
 
     @property
     def _versions(self) -> str:
@@ -38,6 +39,7 @@ class BatchLog:
         version = pointers.current(df.sparkSession, os.path.join(self._versions, "current"))
         folder = os.path.join(version["log"] if version else self.path, f"batch_id={batch_id}")
         df.write.mode("overwrite").parquet(folder)
+        self._written.append(folder)
         return folder
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -61,9 +63,43 @@ class BatchLog:
         """
         folder = os.path.join(self._versions, uuid.uuid4().hex)
         version = {"base": os.path.join(folder, "base"), "log": os.path.join(folder, "log")}
+        self._written.append(version["base"])
         reduce(self.read(spark)).write.parquet(version["base"])
         pointers.switch_to(spark, os.path.join(self._versions, "current"), version)
 
+    def remove_superseded(self, spark: SparkSession) -> list[str]:
+        """Remove what this object wrote and readers no longer get; return the folders of older
+        versions that still hold files.
+
+        Those come from earlier runs and are for the store's owner to remove. A job that is
+        still reading an old version fails, so use this only where old rows must not stay.
+        """
+        version = pointers.current(spark, os.path.join(self._versions, "current"))
+        if version is None:
+            return []
+        live = (version["base"], version["log"])
+        for folder in [folder for folder in self._written if not folder.startswith(live)]:
+            system, place = located(spark, folder)
+            if system.exists(place) and not system.delete(place, True):
+                raise OSError(f"could not remove {folder}")
+            self._written.remove(folder)
+        return [folder for folder in self._folders(spark)
+                if not live[0].startswith(folder) and _holds_files(spark, folder)]
+
+    def _folders(self, spark: SparkSession) -> list[str]:
+        """Folders of single batches before the first compaction, and of compacted versions."""
+        found = []
+        for parent, prefix in ((self.path, "batch_id="), (self._versions, "")):
+            system, place = located(spark, parent)
+            names = [status.getPath().getName() for status in system.listStatus(place)]
+            found += [os.path.join(parent, name) for name in names if name.startswith(prefix) and name != "current"]
+        return found
+
+
+def _holds_files(spark: SparkSession, folder: str) -> bool:
+    system, place = located(spark, folder)
+    return system.getContentSummary(place).getFileCount() > 0
+
 
 def run_until_caught_up(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query and surface its failure, if any."""

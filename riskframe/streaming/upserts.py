@@ -20,6 +20,7 @@ from riskframe.sources import survey as schemas
 from riskframe.sources.tables import load_table, stream_table
 from riskframe.sources.workspace import run_dir, work_dir
 from riskframe.streaming.batch_log import BatchLog, run_until_caught_up, start_batches
+from riskframe.streaming.erasure import without_withdrawn
 
 
 def upsert_stream(stream: DataFrame, reduce, log: BatchLog, checkpoint: str, name: str, available_now=True):
@@ -37,10 +38,17 @@ def respondent_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_survey_lines(spark: SparkSession, source_dir: str, root: str, checkpoint: str,
-                       max_files: int | None = None, available_now: bool = True):
-    """Merge survey files landing in ``source_dir`` into the respondent table at ``root``."""
+                       max_files: int | None = None, available_now: bool = True, withdrawn: str | None = None):
+    """Merge survey files landing in ``source_dir`` into the respondent table at ``root``.
+
+    ``withdrawn`` is the folder of the list of respondents to leave out (see ``erasure``).
+    """
     stream = stream_table(spark, source_dir, "survey_responses", schemas.SURVEY_SCHEMA, max_files)
-    return upsert_stream(stream, latest_response, respondent_log(root), checkpoint, "survey_load_merge", available_now)
+
+    def reduce(batch: DataFrame) -> DataFrame:
+        return latest_response(batch if withdrawn is None else without_withdrawn(batch, withdrawn))
+
+    return upsert_stream(stream, reduce, respondent_log(root), checkpoint, "survey_load_merge", available_now)
 
 
 def survey_load_merge(spark: SparkSession, data_dir: str) -> DataFrame:
