@@ -45,19 +45,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One row of each group of near-duplicates: that with the smallest id, or any if none has an id.
 
-    Rows are told apart by a hash of id and text, so repeated ids and rows without one count
-    like others. Of rows that agree in both, any one stays.
+    Rows are numbered and written first, so that each stays itself where ids repeat or are
+    missing, also when a lost executor's tasks run again.
     """
-    rows = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
-    groups = simhash.near_duplicates(rows, id_col="_key", shingle=4, distance=4)
-    members = groups.groupBy("_key").agg(F.first("component_id").alias("_group"), F.count("*").alias("_rows"))
-    members = members.join(rows.select("_key", "doc_id").distinct(), "_key")
-    first = members.groupBy("_group").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "_key", "_rows")).alias("_first"))
-    first = first.select("_first._key", "_first._rows")
-    # Only rows that repeat are brought together; the others needn't be shuffled.
-    others = members.join(first.where("_rows = 1"), "_key", "left_anti").select("_key")
-    repeated = rows.join(first.where("_rows > 1"), "_key", "left_semi").dropDuplicates(["_key"])
-    return rows.join(others, "_key", "left_anti").unionByName(repeated).select(*docs.columns)
+    folder = run_dir(spark, data_dir, "corpus_numbered")
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")).write.parquet(folder)
+    stored = spark.read.parquet(folder)
+    named = stored.select("row", "doc.doc_id", "doc.text")
+    groups = simhash.near_duplicates(named, id_col="row", shingle=4, distance=4).join(named.drop("text"), "row")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "row")).alias("first"))
+    return stored.join(first.select("first.row"), "row", "left_semi").select("doc.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

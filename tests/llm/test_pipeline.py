@@ -49,6 +49,12 @@ def test_one_row_stays_of_repeated_and_missing_ids(spark, folder):
     assert sorted(str(r.doc_id) for r in kept.collect()) == ["0", "6", "7", "None"]
 
 
+def test_different_texts_under_one_id_all_stay(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet").where("doc_id > 5").withColumn("doc_id", F.lit(1).cast("bigint"))
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs.union(docs), folder)
+    assert kept.count() == docs.count() and kept.exceptAll(docs).isEmpty()
+
+
 def test_run_on_an_empty_table(spark, folder, scratch):
     empty = f"{scratch}/empty"
     for name in ("documents", "labels"):
