@@ -20,9 +20,10 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SPACES = " \t\n\x0b\f\r"
-SYMBOLS = "#*$%&|<>"
-LOUD = "!ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+SPACES = r"[\x20\t-\r]+"
+NO_SPACE = r"[^\x20\t-\r]"
+SYMBOLS = "[#*$%&|<>]"
+LOUD = "[!A-Z]"
 CUTOFFS = (0.9, 0.8, 0.7, 0.6, 0.5, 0.4, 0.3, 0.25, 0.2, 0.15, 0.1, 0.07, 0.05, 0.03, 0.02, 0.01)
 
 
@@ -31,17 +32,17 @@ def _once(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _count(text: Column, characters: str) -> Column:
-    return F.length(text) - F.length(F.translate(text, characters, ""))
+def _count(text: Column, character: str) -> Column:
+    return F.length(text) - F.length(F.regexp_replace(text, character, ""))
 
 
 def repeated_words(words: Column, window: int = 3) -> Column:
     """How many words lie in a window of words that occurs twice or more in the array."""
     def covered(hashes: Column) -> Column:
-        places = F.array_sort(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+        places = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
         again = _once(places, lambda p: F.filter(p, lambda x, j: (x["h"] == F.get(p, j - 1)["h"]).eqNullSafe(True)
                                                  | (x["h"] == F.get(p, j + 1)["h"]).eqNullSafe(True)))
-        starts = F.array_sort(F.transform(again, lambda x: x["i"]))
+        starts = F.sort_array(F.transform(again, lambda x: x["i"]))
         first = F.struct(F.lit(-window).alias("last"), F.lit(0).alias("n"))
         count = F.aggregate(starts, first, lambda s, i: F.struct(
             i.alias("last"), (s["n"] + F.least(F.lit(window), i - s["last"])).alias("n")), lambda s: s["n"])
@@ -57,16 +58,15 @@ def repeated_words(words: Column, window: int = 3) -> Column:
 def measures(text: Column) -> Column:
     """A struct of counts over the whole text; a null text counts as an empty one."""
     text = F.coalesce(text.cast("string"), F.lit(""))
-    blank = " " * len(SPACES)
-    words = F.array_remove(F.split(F.translate(text, SPACES, blank), " "), "")
-    lines = F.filter(F.split(text, "\n"), lambda line: F.translate(line, SPACES, "") != "")
-    return F.struct(
-        _once(words, lambda w: F.struct(F.size(w).alias("all"), repeated_words(w).alias("repeated"))).alias("words"),
+    words = F.array_remove(F.split(text, SPACES), "")
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(NO_SPACE))
+    return _once(words, lambda w: F.struct(
+        F.struct(F.size(w).alias("all"), repeated_words(w).alias("repeated")).alias("words"),
         _once(lines, lambda x: F.struct(F.size(x).alias("all"), (F.size(x) - F.size(F.array_distinct(x))).alias("repeated"))).alias("lines"),
-        F.length(F.translate(text, SPACES, "")).alias("word_chars"),
+        F.length(F.array_join(w, "")).alias("word_chars"),
         _count(text, SYMBOLS).alias("symbols"),
         _count(text, LOUD).alias("loud"),
-    )
+    ))
 
 
 def _shares(m: Column) -> dict[str, Column]:
