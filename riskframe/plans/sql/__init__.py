@@ -583,77 +583,3 @@ SELECT form_id, level AS match_level, matched, positives, CASE WHEN matched > 0
 FROM alike WHERE level = 3 OR matched >= 50
 QUALIFY row_number() OVER (PARTITION BY form_id ORDER BY level) = 1
 """
-
-_BY_QUERY = {
-    "general_health_label": GENERAL_HEALTH_LABELS,
-    "bmi_category": BMI_CATEGORIES,
-    "bmi_category_right_closed": BMI_CATEGORIES_RIGHT_CLOSED,
-    "age_group_label": AGE_GROUP_LABELS,
-    "age_band": AGE_BANDS,
-    "lifestyle_risk_score": LIFESTYLE_RISK_SCORES,
-    "disease_count": DISEASE_COUNTS,
-    "health_stress_index": HEALTH_STRESS_INDICES,
-    "healthcare_score": HEALTHCARE_SCORES,
-    "obese_flag": OBESE_FLAGS,
-    "lifestyle_profile": LIFESTYLE_PROFILES,
-    "read_survey_typed": TYPED_SURVEY,
-    "preview_rows": PREVIEW_SURVEY,
-    "table_shape": SURVEY_SHAPE,
-    "schema_report": SURVEY_SCHEMA_REPORT,
-    "null_counts": SURVEY_NULL_COUNTS,
-    "describe_columns": DESCRIBE_SURVEY,
-    "describe_quartiles": DESCRIBE_SURVEY_QUARTILES,
-    "survey_profile_report": SURVEY_PROFILE,
-    "duplicate_count": SURVEY_DUPLICATES,
-    "class_counts": SURVEY_CLASS_COUNTS,
-    "range_violations": SURVEY_RANGE_VIOLATIONS,
-    "cleaning_funnel": SURVEY_CLEANING_FUNNEL,
-    "drop_missing": COMPLETE_LINES,
-    "drop_duplicates": DISTINCT_ANSWERS,
-    "filter_day_range": DAY_RANGE_LINES,
-    "bmi_exact_quantiles": BMI_EXACT_QUANTILES,
-    "winsorize_bmi": CAPPED_BMI_ROWS,
-    "prepare_survey_export": PREPARED_SURVEY,
-    "write_clean_csv": PREPARED_SURVEY,
-    "stream_survey_clean_append": CLEAN_STREAM_ROWS,
-    "select_model_inputs": MODEL_INPUTS,
-    "positive_rate_by_band_profile": BAND_PROFILE_POSITIVE_RATES,
-    "profile_by_site": SITE_PROFILE,
-    "survey_load_merge": LATEST_RESPONSES,
-    "positive_rate_by_region": REGION_POSITIVE_RATES,
-    "accuracy": ACCURACY,
-    "confusion_matrix": CONFUSION_MATRIX,
-    "positive_class_metrics": POSITIVE_CLASS_METRICS,
-    "weighted_metrics": WEIGHTED_METRICS,
-    "roc_auc": ROC_AUC,
-    "evaluate_model_scores": EVALUATE_SCORES,
-    "compare_models": COMPARE_MODELS,
-    "best_model": BEST_MODEL,
-    "risk_verdict": LOGGED_VERDICTS,
-    "risk_tier": LOGGED_TIERS,
-    "tier_counts_by_model": TIER_COUNTS,
-    "auc_by_site": AUC_BY_SITE,
-    "validate_intake": VALIDATED_FORMS,
-    "encode_intake": ENCODED_FORMS,
-    "health_summary": FORM_SUMMARIES,
-    "intake_features": FORM_FEATURES,
-    "intake_invalid_reasons": INVALID_REASONS,
-    "intake_current_forms": CURRENT_FORMS,
-    "stream_intake_validation_counts": HOURLY_VALIDATION_COUNTS,
-    "string_index_categories": CATEGORY_INDICES,
-    "calibration_by_band": CALIBRATION_BY_BAND,
-    "model_disagreement": MODEL_DISAGREEMENT,
-    "site_load_delay": SITE_LOAD_DELAY,
-    "positive_rate_by_feature_level": POSITIVE_RATE_BY_FEATURE_LEVEL,
-    "lift_by_decile": LIFT_BY_DECILE,
-    "intake_revision_changes": REVISION_CHANGES,
-    "respondent_table_compaction": QUARTERLY_COMPACTION,
-    "area_disease_rates": AREA_DISEASE_RATES,
-    "public_use_file": PUBLIC_USE_FILE,
-    "similar_respondents": SIMILAR_RESPONDENTS,
-}
-
-
-def reference_sql() -> dict[str, str]:
-    """Query name to the DuckDB statement that states its result."""
-    return dict(_BY_QUERY)
