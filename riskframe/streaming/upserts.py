@@ -84,7 +84,9 @@ def quarterly_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
         inserted = merged.join(known, "response_id", "left_anti").count()
         updated = merged.count() - inserted
         log.compact(spark, latest_response)
-        rows.append((first, count, inserted, updated, latest_response(log.read(spark)).count(), log.read(spark).count()))
+        # Answers don't change how many respondents readers get, so they needn't be shuffled to count them.
+        respondents = latest_response(log.read(spark).select("response_id", "loaded_ts")).count()
+        rows.append((first, count, inserted, updated, respondents, log.read(spark).count()))
     return spark.createDataFrame(
         rows, "quarter date, lines bigint, inserted bigint, updated bigint, respondents bigint, stored_rows bigint")
 

@@ -68,3 +68,15 @@ def test_quarters_match_reference_sql(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     diff = differences(upserts.quarterly_compaction(spark, data_dir), duck_connection(data_dir), sql.QUARTERLY_COMPACTION)
     assert not diff, "\n".join(diff)
+
+
+def test_respondents_are_counted_without_their_answers(spark, small_dir, monkeypatch):
+    widths = []
+
+    def watched(rows):
+        widths.append(len(rows.columns))
+        return latest_response(rows)
+
+    monkeypatch.setattr(upserts, "latest_response", watched)
+    quarters = upserts.quarterly_compaction(spark, small_dir).count()
+    assert quarters > 1 and widths.count(2) == quarters
