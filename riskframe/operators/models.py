@@ -7,19 +7,21 @@ two training workflows: ``default`` (scaled or indexed layouts, depth-6 boosting
 depth-3 boosting).
 
 Many people give the same answers, and more so the larger the survey. Trees are therefore
-grown on one weighted row for all people with equal inputs and label.
+grown on one weighted row for all people with equal inputs and label, from counts per bin
+(``operators/trees.py``).
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe import spec
 from riskframe.operators.encode import layout_stages
+from riskframe.operators.trees import BoostedTrees, Forest
 
 LOGISTIC = "Logistic Regression"
 FOREST = "Random Forest"
@@ -39,7 +41,7 @@ PRESETS = {
         BOOSTED: ("one_hot", dict(maxIter=100, stepSize=0.1, maxDepth=3, seed=spec.SEED)),
     },
 }
-_ESTIMATORS = {LOGISTIC: LogisticRegression, FOREST: RandomForestClassifier, BOOSTED: GBTClassifier}
+_ESTIMATORS = {LOGISTIC: LogisticRegression, FOREST: Forest, BOOSTED: BoostedTrees}
 
 #: Trees tell BMI apart in steps of this size; of the steps they try ``maxBins`` - 1 as thresholds.
 BMI_STEP = 0.5
@@ -76,9 +78,7 @@ def _grow(model: str, train: DataFrame, label: str, layout: str, settings: dict)
     rows = weighted_rows(train, label, DRAWN_TOGETHER if model == FOREST else None)
     rows = encoders.transform(rows).select("features", label, "weight").repartition(tasks).persist()
     try:
-        # Deep trees are slow to walk down for every row and level; a forest keeps each row's place in them.
-        estimator = _ESTIMATORS[model](featuresCol="features", labelCol=label, weightCol="weight",
-                                       **{"cacheNodeIds": model == FOREST, **settings})
+        estimator = _ESTIMATORS[model](featuresCol="features", labelCol=label, weightCol="weight", **settings)
         return PipelineModel(stages=[*encoders.stages, estimator.fit(rows)])
     finally:
         rows.unpersist()
