@@ -9,6 +9,7 @@ its rules for thresholds, categories, feature subsets, draws of rows and logisti
 from __future__ import annotations
 
 import base64
+import functools
 import io
 import math
 from collections.abc import Callable, Iterator
@@ -165,8 +166,18 @@ def combined(sizes: list[int]) -> list[list[int]]:
     return groups
 
 
+def lossless(values: np.ndarray) -> np.ndarray:
+    """``values`` in the smallest type that keeps all of them."""
+    with np.errstate(invalid="ignore", over="ignore"):
+        return next(one for kind in (np.int8, np.int16, np.float32, np.float64) if np.array_equal(one := values.astype(kind), values) or kind is np.float64)
+
+
 class BoostedTrees(GBTClassifier):
-    """Gradient-boosted trees for the logistic loss. Each level is one short job over cached rows."""
+    """Gradient-boosted trees for the logistic loss. Each level is one short job over cached rows.
+
+    Most of such a job is the way of the rows to the Python workers. A row is therefore kept as
+    its combined bins, its weight, negative for label 0, and the sum of its leaves so far.
+    """
 
     def _fit(self, dataset: DataFrame):
         if self.getMaxDepth() == 0:
@@ -176,68 +187,84 @@ class BoostedTrees(GBTClassifier):
         inputs, sizes = len(cuts), [len(cut) + 1 for cut in cuts]
         groups, bins = combined(sizes), max(sizes)
         slots = np.arange(bins) < np.array(sizes)[:, None]
+        group_of = np.array([next(g for g, group in enumerate(groups) if i in group) for i in range(inputs)])
+        codes_of = [math.prod(sizes[i] for i in group) for group in groups]
+        # The bin of each input that a code of its group stands for.
+        bin_of = {i: one.astype(np.uint8) for group, n in zip(groups, codes_of) for i, one in zip(group, np.unravel_index(np.arange(n), [sizes[i] for i in group]))}
 
         def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             columns = as_arrays(batches, cuts)
             for start in range(0, len(columns[1]), BLOCK):
                 bins_of, y, w = (column[start:start + BLOCK] for column in columns)
                 codes = [np.ravel_multi_index([bins_of[:, i] for i in g], [sizes[i] for i in g]).astype(np.int16) for g in groups]
-                yield pa.record_batch({n: pa.array([c.tobytes()], pa.binary()) for n, c in (
-                    ("bins", bins_of), ("codes", np.stack(codes)), ("sign", 2 * y - 1), ("weight", w))})
+                yield pa.record_batch({n: pa.array([c.tobytes()], pa.binary()) for n, c in (("codes", np.stack(codes)), ("signed", np.where(y > 0, w, -w)))})
 
         def unpacked(row):
-            sign = np.frombuffer(row.sign)
-            return np.frombuffer(row.bins, np.uint8), np.frombuffer(row.codes, np.int16).reshape(len(groups), -1), sign, np.frombuffer(row.weight)
-
-        def walked(flat: np.ndarray, levels: list) -> np.ndarray:
-            start = np.arange(0, len(flat), inputs)
-            node = np.zeros(len(start), np.int64)
-            for at, right in levels:
-                node = step_down(node, flat, start, at, right)
+            signed = np.frombuffer(row.signed)
+            return np.frombuffer(row.codes, np.int16).reshape(len(groups), -1), lossless(signed), np.zeros(len(signed))
+
+        def masks(levels: list) -> list[np.ndarray]:
+            """For each group and code, one bit per node below ``levels``: whether inputs of the group let a row end there."""
+            ends = 2**len(levels)
+            found = [np.full(n, 2**ends - 1, np.uint64) for n in codes_of]
+            for level, (at, right) in enumerate(levels):
+                half = ends >> level + 1
+                for node, i in enumerate(at):
+                    left = (2**half - 1) << 2 * node * half
+                    found[group_of[i]] &= np.where(right[node].take(bin_of[i]), np.uint64(2**64 - 1 - left), np.uint64(2**64 - 1 - (left << half)))
+            return found
+
+        def walked(codes: np.ndarray, top: list[np.ndarray], rest: list) -> np.ndarray:
+            """Each row's node: by the masks of the first six levels, then level by level."""
+            node = np.bitwise_count(functools.reduce(np.bitwise_and, [mask.take(code) for mask, code in zip(top, codes)]) - np.uint64(1)).astype(np.int64)
+            if rest:
+                bins_of = np.stack([bin_of[i].take(codes[group_of[i]]) for i in range(inputs)], axis=1).ravel()
+                for at, right in rest:
+                    node = step_down(node, bins_of, np.arange(0, len(bins_of), inputs), at, right)
             return node
 
-        def with_targets(added: list[tuple]) -> Callable:
-            """Add the given trees to each row's sum, and find what the next tree is to predict."""
-            def renew(block):
-                flat, codes, sign, w, margin, _ = block
-                margin = margin + sum(leaves.take(walked(flat, levels)) for levels, leaves in added)
-                return flat, codes, sign, w, margin, w * 4 * sign / (1 + np.exp(2 * sign * margin))
+        def with_leaves(added: list[tuple]) -> Callable:
+            """Add the given trees to each row's sum."""
+            def renew(blocks) -> Iterator[tuple]:
+                known = [(masks(levels[:6]), levels[6:], leaves) for levels, leaves in added]
+                for codes, signed, margin in blocks:
+                    yield codes, signed, margin + sum(leaves.take(walked(codes, top, rest)) for top, rest, leaves in known)
             return renew
 
-        def counted(levels: list) -> Callable:
+        def counted(levels: list, first: bool) -> Callable:
             nodes = 2**len(levels)
 
             def count(blocks) -> Iterator[np.ndarray]:
-                counts = [np.zeros((2, nodes * math.prod(sizes[i] for i in group))) for group in groups]
-                for flat, codes, _, w, _, target in blocks:
-                    node = walked(flat, levels)
-                    for both, code in zip(counts, codes):
-                        key = node * (both.shape[1] // nodes) + code
+                top = masks(levels[:6])
+                counts = [np.zeros((2, nodes * n)) for n in codes_of]
+                for codes, signed, margin in blocks:
+                    signed = signed.astype(float)
+                    # The first tree predicts the label itself, as -1 or 1.
+                    target = signed if first else 4 * signed / (1 + np.exp(2 * np.copysign(margin, margin * signed)))
+                    node, w = walked(codes, top, levels[6:]), np.abs(signed)
+                    for both, code, n in zip(counts, codes, codes_of):
+                        key = node * n + code
                         both[0] += np.bincount(key, w, both.shape[1])
                         both[1] += np.bincount(key, target, both.shape[1])
                 found = np.zeros((2, nodes, inputs, bins))
-                for group, both in zip(groups, counts):
-                    both = both.reshape(2, nodes, *[sizes[i] for i in group])
-                    for place, i in enumerate(group, 2):
-                        found[:, :, i, :sizes[i]] = both.sum(tuple(axis for axis in range(2, both.ndim) if axis != place))
+                for i, of_code in bin_of.items():
+                    found[:, :, i] = counts[group_of[i]].reshape(2, nodes, -1) @ (of_code[:, None] == np.arange(bins)).astype(float)
                 yield found[:, :, slots]
             return count
 
         rows = dataset.select(vector_to_array(features), F.col(label).cast("double"), F.col(weight).cast("double"))
-        # The first tree predicts the label itself, as -1 or 1.
-        first = rows.mapInArrow(packed, "bins binary, codes binary, sign binary, weight binary").rdd.map(unpacked).map(
-            lambda block: (*block, np.zeros(len(block[2])), block[2] * block[3])).persist()
+        first = rows.mapInArrow(packed, "codes binary, signed binary").rdd.map(unpacked).persist()
         current, trees = first, []
         try:
             for turn in range(self.getMaxIter()):
                 before = current
                 if turn:
                     renewed = turn % RENEWED == 0
-                    current = (first if renewed else before).map(with_targets(trees if renewed else trees[-1:])).persist()
+                    current = (first if renewed else before).mapPartitions(with_leaves(trees if renewed else trees[-1:])).persist()
                 levels: list[tuple] = []
                 for level in range(self.getMaxDepth()):
                     counts = np.zeros((2, 2**level, inputs, bins))
-                    counts[:, :, slots] = sum(current.mapPartitions(counted(levels)).collect())
+                    counts[:, :, slots] = sum(current.mapPartitions(counted(levels, turn == 0)).collect())
                     if level == 0 and before not in (first, current):
                         before.unpersist()
                     at, right, side_weight, side_total = best_splits(*counts, np.broadcast_to(categories, counts.shape[1:3]), self.getMinInstancesPerNode())

@@ -1,6 +1,7 @@
 """Trees grown on counts per bin, against MLlib's own on the same rows."""
 
 import numpy as np
+import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import StringIndexer, VectorAssembler
@@ -22,9 +23,10 @@ def people(spark):
     return VectorAssembler(inputCols=["days", "age", "word_idx"], outputCol="features").transform(df).repartition(3).persist()
 
 
-def test_boosted_trees_are_those_of_mllib(spark):
+@pytest.mark.parametrize("depth, rounds", [(3, 6), (8, 2)])
+def test_boosted_trees_are_those_of_mllib(spark, depth, rounds):
     rows = people(spark)
-    settings = dict(maxIter=6, maxDepth=3, stepSize=0.1, seed=1, weightCol="weight")
+    settings = dict(maxIter=rounds, maxDepth=depth, stepSize=0.1, seed=1, weightCol="weight")
     both = [score(PipelineModel([kind(**settings).fit(rows)]), rows, ["days", "age", "word", "label", "weight"]).toPandas()
             for kind in (GBTClassifier, trees.BoostedTrees)]
     expected, found = (one.sort_values(["days", "age", "word", "label", "weight"]).probability.to_numpy() for one in both)
